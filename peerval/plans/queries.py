@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peerval.constants import DEFAULT_AS_OF
-from peerval.operators import ingest, resample, roster, statements
+from peerval.operators import audits, catalog, estimates, ingest, resample, roster, statements
 from peerval.plans.valuation import Valuation
+from peerval.session import work_path
+from peerval.sources import export
 from peerval.sources.tables import Tables
 
 
@@ -277,3 +278,84 @@ def backtest_hit_rates(spark: SparkSession, root: str) -> DataFrame:
 def hit_rate_by_horizon(spark: SparkSession, root: str) -> DataFrame:
     """Market-wide hit rates per return window, horizon and peer kind."""
     return _v(spark, root).hit_rate_by_horizon
+
+
+# Estimates and watchlists -----------------------------------------------------
+def symbol_ids(spark: SparkSession, root: str) -> DataFrame:
+    """response_id, ticker, symbol_id of every logged symbol response."""
+    return estimates.symbol_ids(Tables(spark, root).api_responses)
+
+
+def estimate_history(spark: SparkSession, root: str) -> DataFrame:
+    """Flattened analyst estimates per ticker and relative period."""
+    return estimates.estimate_history(Tables(spark, root).api_responses)
+
+
+def explode_watchlists(spark: SparkSession, root: str) -> DataFrame:
+    """group_id, position, ticker of every watchlist piece."""
+    return estimates.explode_watchlists(Tables(spark, root).peer_groups)
+
+
+def watchlist_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Estimates of every watchlist ticker."""
+    t = Tables(spark, root)
+    return estimates.watchlist_estimates(
+        estimates.explode_watchlists(t.peer_groups), estimates.estimate_history(t.api_responses)
+    )
+
+
+def watchlist_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Current daily prices of each group's watchlist tickers."""
+    v = _v(spark, root)
+    return estimates.watchlist_prices(estimates.explode_watchlists(v.tables.peer_groups), v.prices)
+
+
+# Catalog ----------------------------------------------------------------------
+def apply_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The peer-group catalog after applying the change batch."""
+    t = Tables(spark, root)
+    return catalog.apply_catalog_changes(t.peer_groups, t.group_changes)
+
+
+# Audits and summaries ---------------------------------------------------------
+def price_revision_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery: rows, copies, new keys, revised, unchanged, mean_abs_change."""
+    return audits.price_revision_audit(Tables(spark, root).daily_prices)
+
+
+def income_restatement_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Restated statements with first and latest net income."""
+    return audits.income_restatement_audit(Tables(spark, root).income_statements)
+
+
+def vendor_pe_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor trailing P/E against the computed one per ticker and quarter."""
+    v = _v(spark, root)
+    return audits.vendor_pe_reconciliation(
+        resample.resample_last(v.tables.daily_ratios, "quarterly"),
+        statements.trailing_pe_history(v.routed, v.quarter_means),
+    )
+
+
+def industry_pe(spark: SparkSession, root: str) -> DataFrame:
+    """industry_id, sector, tickers, mean_ttm_pe."""
+    v = _v(spark, root)
+    return audits.industry_pe(
+        statements.trailing_pe_history(v.routed, v.quarter_means),
+        v.tables.companies, v.tables.industries,
+    )
+
+
+def group_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per roster group: member statuses, targets, pairs, usable forecasts, used breaking rows."""
+    v = _v(spark, root)
+    return audits.group_coverage_report(
+        v.tables.roster, v.admission, v.targets, v.pairs, v.forecast_coverage, v.breaking_usage
+    )
+
+
+def export_ticker_subset(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the first roster group's market rows as CSV; rows written per dataset and ticker."""
+    t = Tables(spark, root)
+    target = out_dir or work_path(spark, "export")
+    return export.export_ticker_subset(spark, t, export.first_group_tickers(t.roster), target)
