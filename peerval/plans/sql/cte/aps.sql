@@ -1,0 +1,2 @@
+-- with: ps wps
+SELECT * FROM ps UNION ALL SELECT * FROM wps

@@ -1,0 +1,2 @@
+-- with: bases tg
+SELECT b.* FROM bases b JOIN tg t ON t.group_id = b.group_id AND t.ticker = b.ticker

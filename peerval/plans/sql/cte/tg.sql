@@ -1,0 +1,2 @@
+-- with: adm
+SELECT group_id, ticker, evaluate FROM adm WHERE is_target

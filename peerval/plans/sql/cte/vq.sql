@@ -1,0 +1,4 @@
+-- with: ef tg
+SELECT DISTINCT group_id, report_date AS quarter FROM ef WHERE group_id IN (SELECT group_id FROM tg)
+UNION
+SELECT DISTINCT group_id, DATE '2025-12-31' FROM tg
