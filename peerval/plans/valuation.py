@@ -1,10 +1,12 @@
 """The valuation pipeline over one folder of input tables.
 
 ``Valuation`` builds each stage lazily, once, and shares it between the
-stages that read it.  The bases table feeds nearly every later stage, so it
-is written once per run under the shared checkpoint folder and read back,
-which cuts the plan and lets a lost executor recompute from the written
-table instead of from the raw deliveries.
+stages that read it.  Stages read by several later ones -- the current
+price and statement tables, quarterly mean prices, routed statements, the
+roster admission and the bases table -- are written once per run under the
+shared checkpoint folder and read back.  That cuts the plans, keeps the raw
+deliveries from being scanned again by every consumer, and lets a lost
+executor recompute from a written table instead of from the raw files.
 """
 
 from __future__ import annotations
@@ -40,22 +42,27 @@ class Valuation:
         root: str,
         as_of: dt.date = DEFAULT_AS_OF,
         fmt: str = "parquet",
-        write_bases: bool = True,
+        write_intermediate: bool = True,
     ):
         apply_session_conf(spark)
         self.spark = spark
         self.tables = Tables(spark, root, fmt)
         self.as_of = as_of
-        self.write_bases = write_bases
+        self.write_intermediate = write_intermediate
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        if self.write_intermediate:
+            return materialize(df, self.spark, name)
+        return df
 
     # Current inputs -------------------------------------------------------
     @cached_property
     def prices(self) -> DataFrame:
-        return ingest.ingest_daily_prices(self.tables.daily_prices)
+        return self._keep(ingest.ingest_daily_prices(self.tables.daily_prices), "prices")
 
     @cached_property
     def statements(self) -> DataFrame:
-        return ingest.ingest_income_statements(self.tables.income_statements)
+        return self._keep(ingest.ingest_income_statements(self.tables.income_statements), "statements")
 
     @cached_property
     def breaking(self) -> DataFrame:
@@ -63,7 +70,7 @@ class Valuation:
 
     @cached_property
     def quarter_means(self) -> DataFrame:
-        return resample.resample_mean(self.prices, "quarterly")
+        return self._keep(resample.resample_mean(self.prices, "quarterly"), "quarter_means")
 
     # Statements and roster ------------------------------------------------
     @cached_property
@@ -72,7 +79,7 @@ class Valuation:
 
     @cached_property
     def routed(self) -> DataFrame:
-        return statements.routed_income(self.statements, self.families)
+        return self._keep(statements.routed_income(self.statements, self.families), "routed")
 
     @cached_property
     def span(self) -> DataFrame:
@@ -86,8 +93,11 @@ class Valuation:
 
     @cached_property
     def admission(self) -> DataFrame:
-        return roster.roster_admission(
-            self.tables.roster, self.tables.companies, self.families, self.calendar, self.span
+        return self._keep(
+            roster.roster_admission(
+                self.tables.roster, self.tables.companies, self.families, self.calendar, self.span
+            ),
+            "admission",
         )
 
     @cached_property
@@ -108,9 +118,7 @@ class Valuation:
             self.quarter_means,
             self.breaking,
         )
-        if self.write_bases:
-            return materialize(df, self.spark, "bases")
-        return df
+        return self._keep(df, "bases")
 
     @cached_property
     def breaking_usage(self) -> DataFrame:
