@@ -191,7 +191,8 @@ def comparable_valuation(
     key = ["group_id", "target", "horizon", "basis"]
     total, covered = _weighted("pe")
     peer = _peer_pe(pairs, multiples).groupBy(*key).agg(
-        F.avg("pe").alias("peer_mean_pe"), total.alias("_wsum"), covered.alias("_wcov")
+        F.avg("pe").alias("peer_mean_pe"), total.alias("_wsum"), covered.alias("_wcov"),
+        F.lit(True).alias("_has_peers"),
     )
     own = multiples.select(
         "group_id", F.col("ticker").alias("target"), "horizon", "basis", F.col("mean_pe").alias("own_pe")
@@ -208,7 +209,7 @@ def comparable_valuation(
         )
     factor = target_factors(factors).select(*key, F.col("factor").alias("_factor"))
     joined = grid.join(factor, key, "left")
-    has_peers = F.col("_factor").isNotNull()
+    has_peers = F.coalesce("_has_peers", F.lit(False))
     weighted = F.when(has_peers, F.coalesce("_wsum", F.lit(0.0)))
     return joined.select(
         *key, "own_pe",
