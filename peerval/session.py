@@ -59,6 +59,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """The session's checkpoint folder, naming ``fallback`` only when none is set.
+
+    ``spark.checkpoint.dir`` is fixed when the session starts, so an unset
+    session gets its folder through the context instead.  For local runs and
+    tests; a cluster names a shared folder in its configuration.
+    """
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the checkpoint root for one run's table."""
     return f"{checkpoint_root(spark)}/peerval/{name}-{uuid.uuid4().hex}"

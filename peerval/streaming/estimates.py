@@ -54,7 +54,7 @@ def apply_response_batch(spark: SparkSession, batch: DataFrame, batch_id: int, o
         .agg(newest.alias("r"))
         .select("ticker", "endpoint", "r.fetched_at", "r.response_id", "r.body", "bucket")
     )
-    rewrite_partitions(spark, latest, f"{out_dir}/latest", "bucket", "latest")
+    rewrite_partitions(spark, latest, f"{out_dir}/latest", "bucket", "latest", ("ticker", "endpoint"))
     touched = read_partitions(spark, f"{out_dir}/latest", LATEST_DDL, "bucket", buckets)
     flat = flatten_estimates(touched.withColumn("doc", F.try_parse_json("body"))).withColumn(
         "bucket", bucket_of(F.col("ticker"))
@@ -65,7 +65,7 @@ def apply_response_batch(spark: SparkSession, batch: DataFrame, batch_id: int, o
         empty.select(*[F.lit(None).cast(flat.schema[c].dataType).alias(c) for c in flat.columns
                        if c != "bucket"], "bucket"),
     )
-    overwrite_partitions(keep, f"{out_dir}/estimates", "bucket")
+    overwrite_partitions(keep, f"{out_dir}/estimates", "bucket", ("ticker",))
 
 
 def start_estimate_stream(

@@ -57,20 +57,23 @@ def apply_price_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_
         return
     stored = read_partitions(spark, f"{out_dir}/deliveries", DELIVERY_DDL, "quarter_end", quarters)
     deliveries = stored.unionByName(fresh).dropDuplicates(["ticker", "price_date", "load_id"])
-    rewrite_partitions(spark, deliveries, f"{out_dir}/deliveries", "quarter_end", "deliveries")
+    rewrite_partitions(
+        spark, deliveries, f"{out_dir}/deliveries", "quarter_end", "deliveries",
+        ("ticker", "price_date", "load_id"),
+    )
 
     touched = read_partitions(spark, f"{out_dir}/deliveries", DELIVERY_DDL, "quarter_end", quarters)
     current = ingest_daily_prices(touched.drop("quarter_end")).withColumn(
         "quarter_end", quarter_end("price_date")
     )
-    overwrite_partitions(current, f"{out_dir}/current", "quarter_end")
+    overwrite_partitions(current, f"{out_dir}/current", "quarter_end", ("ticker", "price_date"))
 
     rows = read_partitions(spark, f"{out_dir}/current", CURRENT_DDL, "quarter_end", quarters)
     sums = rows.groupBy("ticker", "quarter_end").agg(
         F.sum("close").alias("sum_close"), F.count("close").alias("n_close"),
         F.sum("dividend").alias("sum_dividend"), F.count("dividend").alias("n_dividend"),
     )
-    overwrite_partitions(sums, f"{out_dir}/quarter_sums", "quarter_end")
+    overwrite_partitions(sums, f"{out_dir}/quarter_sums", "quarter_end", ("ticker",))
 
 
 def start_price_stream(

@@ -29,14 +29,18 @@ def partition_values(df: DataFrame, part_col: str) -> list:
     return [r[0] for r in df.select(part_col).distinct().collect()]
 
 
-def overwrite_partitions(df: DataFrame, path: str, part_col: str) -> None:
+def overwrite_partitions(
+    df: DataFrame, path: str, part_col: str, cluster_cols: tuple[str, ...] = ()
+) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay.
 
-    Rows are clustered by partition first, so each partition is written as
-    one file per task that holds it rather than one per upstream task.
+    Rows are range-partitioned by the partition column and then by
+    ``cluster_cols``, so each task writes a contiguous slice of one or a few
+    partitions (few files), and a large partition -- or one hot ticker within
+    it -- is split over several tasks instead of landing in a single one.
     """
     (
-        df.repartition(part_col).write.mode("overwrite")
+        df.repartitionByRange(part_col, *cluster_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)
         .parquet(path)
@@ -44,11 +48,12 @@ def overwrite_partitions(df: DataFrame, path: str, part_col: str) -> None:
 
 
 def rewrite_partitions(
-    spark: SparkSession, df: DataFrame, path: str, part_col: str, name: str
+    spark: SparkSession, df: DataFrame, path: str, part_col: str, name: str,
+    cluster_cols: tuple[str, ...] = (),
 ) -> None:
     """Overwrite partitions of a table with rows computed from that same table.
 
     The rows are first written to a fresh folder, since a job may not
     overwrite the files it is reading.
     """
-    overwrite_partitions(materialize(df, spark, name), path, part_col)
+    overwrite_partitions(materialize(df, spark, name), path, part_col, cluster_cols)

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from peerval.session import local_session
+from peerval.session import ensure_checkpoint_dir, local_session
 
 
 def data_dir(name: str) -> str:
@@ -19,9 +19,6 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="peerval-tests")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
