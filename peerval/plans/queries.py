@@ -29,6 +29,15 @@ def ingest_daily_prices(spark: SparkSession, root: str) -> DataFrame:
     return _v(spark, root).prices
 
 
+def price_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered price row whose close is null, NaN or not positive, with ``reason``.
+
+    These are the rows the current price table leaves out; repeated rows stay
+    repeated, so the counts match the deliveries.
+    """
+    return ingest.quarantined_prices(Tables(spark, root).daily_prices)
+
+
 def ingest_income_statements(spark: SparkSession, root: str) -> DataFrame:
     """ticker, family, report_date, revenue, net_income, shares_diluted, eps, restatements."""
     return _v(spark, root).statements

@@ -12,9 +12,12 @@ MARKET_DATASETS = ("daily_prices", "daily_ratios", "income_statements", "quarter
 
 
 def first_group_tickers(roster: DataFrame) -> DataFrame:
-    """Distinct tickers of the roster group with the smallest group_id."""
-    first = roster.agg(F.min("group_id")).scalar()
-    return roster.filter(F.col("group_id") == first).select("ticker").distinct()
+    """Distinct tickers of the roster group with the smallest group_id.
+
+    The smallest id is a one-row aggregate, so broadcasting it is bounded.
+    """
+    first = roster.agg(F.min("group_id").alias("group_id"))
+    return roster.join(F.broadcast(first), "group_id", "left_semi").select("ticker").distinct()
 
 
 def export_ticker_subset(
