@@ -1,2 +1,2 @@
--- with: aps
-SELECT * FROM aps
+-- with: all_peer_signal_rows
+SELECT * FROM all_peer_signal_rows

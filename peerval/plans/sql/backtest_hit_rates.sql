@@ -1,2 +1,2 @@
--- with: bhr
-SELECT * FROM bhr
+-- with: hit_rates
+SELECT * FROM hit_rates

@@ -1,2 +1,2 @@
--- with: bu
-SELECT * FROM bu
+-- with: breaking_use
+SELECT * FROM breaking_use

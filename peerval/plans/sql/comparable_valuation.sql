@@ -1,2 +1,2 @@
--- with: cv
-SELECT * FROM cv
+-- with: comparables
+SELECT * FROM comparables

@@ -1,4 +1,4 @@
--- with: fam cal span
+-- with: statement_families calendar_flags span
 SELECT m.group_id, m.ticker, x.status, m.weight_score, m.evaluate,
   x.status = 'admitted' AND coalesce(lower(m.evaluate) IN ('y', 'yes'), false) AS is_target,
   CASE WHEN x.status = 'admitted' THEN c.company_name END AS company_name,
@@ -9,8 +9,8 @@ SELECT m.group_id, m.ticker, x.status, m.weight_score, m.evaluate,
   CASE WHEN x.status = 'admitted' THEN s.years_available END AS years_available
 FROM (SELECT DISTINCT group_id, ticker, weight_score, evaluate FROM roster) m
 LEFT JOIN companies c ON c.ticker = m.ticker
-LEFT JOIN fam f ON f.ticker = m.ticker
-LEFT JOIN cal k ON k.ticker = m.ticker
+LEFT JOIN statement_families f ON f.ticker = m.ticker
+LEFT JOIN calendar_flags k ON k.ticker = m.ticker
 LEFT JOIN span s ON s.ticker = m.ticker
 CROSS JOIN LATERAL (SELECT CASE
     WHEN c.ticker IS NULL THEN 'unknown_company'

@@ -1,4 +1,4 @@
--- with: cov bases
+-- with: coverage bases
 SELECT group_id, ticker, report_date, eps, revenue, dividend, ttm_eps, ttm_revenue, ttm_dividend, is_actual FROM (
   SELECT s.*,
     CASE WHEN count(eps) OVER w = 4 THEN sum(eps) OVER w END AS ttm_eps,
@@ -15,11 +15,11 @@ SELECT group_id, ticker, report_date, eps, revenue, dividend, ttm_eps, ttm_reven
       SELECT group_id, ticker, report_date FROM (
         SELECT b.group_id, b.ticker, b.report_date,
           row_number() OVER (PARTITION BY b.group_id, b.ticker ORDER BY b.report_date DESC) AS rn
-        FROM bases b JOIN cov u ON u.group_id = b.group_id AND u.ticker = b.ticker AND u.usable
+        FROM bases b JOIN coverage u ON u.group_id = b.group_id AND u.ticker = b.ticker AND u.usable
       ) WHERE rn <= 3
       UNION
       SELECT f.group_id, f.ticker, f.report_date
-      FROM forecasts f JOIN cov u ON u.group_id = f.group_id AND u.ticker = f.ticker AND u.usable
+      FROM forecasts f JOIN coverage u ON u.group_id = f.group_id AND u.ticker = f.ticker AND u.usable
     ) d
     LEFT JOIN bases b ON b.group_id = d.group_id AND b.ticker = d.ticker AND b.report_date = d.report_date
     LEFT JOIN forecasts f ON f.group_id = d.group_id AND f.ticker = d.ticker AND f.report_date = d.report_date

@@ -1,2 +1,2 @@
--- with: cur_stmts fam
-SELECT c.* FROM cur_stmts c JOIN fam f ON f.ticker = c.ticker AND f.family = c.family
+-- with: current_statements statement_families
+SELECT c.* FROM current_statements c JOIN statement_families f ON f.ticker = c.ticker AND f.family = c.family

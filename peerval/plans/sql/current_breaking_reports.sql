@@ -1,2 +1,2 @@
--- with: brk
-SELECT * FROM brk
+-- with: current_breaking
+SELECT * FROM current_breaking

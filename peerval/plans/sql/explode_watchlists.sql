@@ -1,2 +1,2 @@
--- with: ew
-SELECT * FROM ew
+-- with: watchlist_tickers
+SELECT * FROM watchlist_tickers

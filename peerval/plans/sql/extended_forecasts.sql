@@ -1,2 +1,2 @@
--- with: ef
-SELECT * FROM ef
+-- with: extended
+SELECT * FROM extended

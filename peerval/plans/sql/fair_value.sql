@@ -1,2 +1,2 @@
--- with: fv
-SELECT * FROM fv
+-- with: fair_values
+SELECT * FROM fair_values

@@ -1,2 +1,2 @@
--- with: cov
-SELECT * FROM cov
+-- with: coverage
+SELECT * FROM coverage

@@ -1,2 +1,2 @@
--- with: fr
-SELECT * FROM fr
+-- with: returns_long
+SELECT * FROM returns_long

@@ -1,2 +1,2 @@
--- with: cur_prices
-SELECT * FROM cur_prices
+-- with: current_prices
+SELECT * FROM current_prices

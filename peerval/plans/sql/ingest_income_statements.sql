@@ -1,2 +1,2 @@
--- with: cur_stmts
-SELECT * FROM cur_stmts
+-- with: current_statements
+SELECT * FROM current_statements

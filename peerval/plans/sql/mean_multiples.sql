@@ -1,2 +1,2 @@
--- with: mm
-SELECT * FROM mm
+-- with: mean_pes
+SELECT * FROM mean_pes

@@ -1,2 +1,2 @@
--- with: olf
-SELECT * FROM olf
+-- with: outliers
+SELECT * FROM outliers

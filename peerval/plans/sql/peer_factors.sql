@@ -1,2 +1,2 @@
--- with: pf
-SELECT * FROM pf
+-- with: peer_factor_rows
+SELECT * FROM peer_factor_rows

@@ -1,2 +1,2 @@
--- with: ps
-SELECT * FROM ps
+-- with: pair_signals
+SELECT * FROM pair_signals

@@ -1,2 +1,2 @@
--- with: qlr
-SELECT * FROM qlr
+-- with: quarter_last_ratios
+SELECT * FROM quarter_last_ratios

@@ -1,2 +1,2 @@
--- with: qm
-SELECT ticker, qe AS quarter_end, close, dividend FROM qm
+-- with: quarter_means
+SELECT ticker, qe AS quarter_end, close, dividend FROM quarter_means

@@ -1,2 +1,2 @@
--- with: rm
-SELECT * FROM rm
+-- with: k_values
+SELECT * FROM k_values

@@ -1,2 +1,2 @@
--- with: rs
-SELECT * FROM rs
+-- with: return_scores
+SELECT * FROM return_scores

@@ -1,2 +1,2 @@
--- with: adm
-SELECT * FROM adm
+-- with: admission
+SELECT * FROM admission

@@ -1,2 +1,2 @@
--- with: cal
-SELECT * FROM cal
+-- with: calendar_flags
+SELECT * FROM calendar_flags

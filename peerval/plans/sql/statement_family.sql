@@ -1,2 +1,2 @@
--- with: fam
-SELECT * FROM fam
+-- with: statement_families
+SELECT * FROM statement_families

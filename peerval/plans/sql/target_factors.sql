@@ -1,2 +1,2 @@
--- with: tf
-SELECT * FROM tf
+-- with: target_factor_rows
+SELECT * FROM target_factor_rows

@@ -1,2 +1,2 @@
--- with: tph
-SELECT * FROM tph
+-- with: trailing_pes
+SELECT * FROM trailing_pes

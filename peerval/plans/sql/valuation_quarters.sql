@@ -1,2 +1,2 @@
--- with: vq
-SELECT * FROM vq
+-- with: valuation_qtrs
+SELECT * FROM valuation_qtrs
