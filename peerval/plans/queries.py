@@ -43,6 +43,15 @@ def ingest_income_statements(spark: SparkSession, root: str) -> DataFrame:
     return _v(spark, root).statements
 
 
+def statement_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered statement row the current statement table leaves out, with ``reason``.
+
+    A row is set aside when its family is not one of normal, bank and
+    insurance (compared exactly); repeated rows stay repeated.
+    """
+    return ingest.quarantined_statements(Tables(spark, root).income_statements)
+
+
 def daily_ratios_current(spark: SparkSession, root: str) -> DataFrame:
     """ticker, price_date and the five vendor ratios, one row per day."""
     return ingest.daily_ratios_current(Tables(spark, root).daily_ratios)
