@@ -12,7 +12,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from peerval.constants import DEFAULT_AS_OF
-from peerval.operators import audits, catalog, estimates, ingest, resample, roster, statements
+from peerval.operators import (
+    audits,
+    catalog,
+    estimates,
+    ingest,
+    lookups,
+    resample,
+    roster,
+    statements,
+)
 from peerval.plans.valuation import Valuation
 from peerval.session import work_path
 from peerval.sources import export
@@ -328,6 +337,26 @@ def watchlist_prices(spark: SparkSession, root: str) -> DataFrame:
     return estimates.watchlist_prices(estimates.explode_watchlists(v.tables.peer_groups), v.prices)
 
 
+
+def prices_for_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """ticker, price_date, close, dividend: current prices of every ticker admitted to a group.
+
+    The ticker set is the admitted members of all peer groups, i.e. the
+    companies the valuation prices; each price row appears once however many
+    groups admit its ticker.
+    """
+    v = _v(spark, root)
+    return lookups.prices_for_tickers(v.prices, roster.admitted_members(v.admission))
+
+
+def ratios_for_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """ticker, price_date and the five vendor ratios of every ticker admitted to a group."""
+    v = _v(spark, root)
+    return lookups.ratios_for_tickers(
+        ingest.daily_ratios_current(v.tables.daily_ratios), roster.admitted_members(v.admission)
+    )
+
+
 # Catalog ----------------------------------------------------------------------
 def apply_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
     """The peer-group catalog after applying the change batch."""
