@@ -1,12 +1,14 @@
 """The valuation pipeline over one folder of input tables.
 
 ``Valuation`` builds each stage lazily, once, and shares it between the
-stages that read it.  Stages read by several later ones -- the current
-price and statement tables, quarterly mean prices, routed statements, the
-roster admission and the bases table -- are written once per run under the
-shared checkpoint folder and read back.  That cuts the plans, keeps the raw
-deliveries from being scanned again by every consumer, and lets a lost
-executor recompute from a written table instead of from the raw files.
+stages that read it.  Stages read by several later ones -- quarterly mean
+prices, routed statements, the roster admission and the bases table -- are
+written once per run under the shared checkpoint folder and read back.
+That cuts the plans, keeps the raw deliveries from being scanned again by
+every consumer, and lets a lost executor recompute from a written table
+instead of from the raw files.  The current price and statement tables are
+not written: each is as large as its raw deliveries and is read by one
+later stage in a run, so a copy would cost a full write for no reuse.
 """
 
 from __future__ import annotations
@@ -58,11 +60,11 @@ class Valuation:
     # Current inputs -------------------------------------------------------
     @cached_property
     def prices(self) -> DataFrame:
-        return self._keep(ingest.ingest_daily_prices(self.tables.daily_prices), "prices")
+        return ingest.ingest_daily_prices(self.tables.daily_prices)
 
     @cached_property
     def statements(self) -> DataFrame:
-        return self._keep(ingest.ingest_income_statements(self.tables.income_statements), "statements")
+        return ingest.ingest_income_statements(self.tables.income_statements)
 
     @cached_property
     def breaking(self) -> DataFrame:
