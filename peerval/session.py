@@ -13,11 +13,18 @@ from pyspark.sql import SparkSession
 
 # Settings every peerval job relies on: UTC calendar dates, adaptive execution
 # with skew splitting, and Arrow transfer for the rare pandas step.
+#
+# Exchange reuse is off: in the fair-value plans, where several branches read
+# the same written stage under different projections, Spark 4.1 was seen to
+# answer one exchange with another's output now and then, so a left join
+# matched nothing and fair values came back null.  The stages that several
+# branches share are written once per run instead, so little work is repeated.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.exchange.reuse": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
