@@ -25,7 +25,7 @@ PIECE_BYTES = 1 << 20
 BATCH_BYTES = 1 << 23
 # An empty gzip member, as text of one character per byte.
 SEPARATOR = (bytes.fromhex("1f8b0800000000000003") + bytes.fromhex("0300") + bytes(8)).decode("latin-1")
-PIECES = "record_id string, piece long, page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, data binary"
+PIECES = "record_id string, piece long, segmented boolean, page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, data binary"
 
 
 def _member(head: dict, data: memoryview | bytes) -> bytes:
@@ -94,8 +94,12 @@ def write_archive(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z
     pieces.select(F.col("value").cast("string")).write.option("encoding", "ISO-8859-1").option("lineSep", SEPARATOR).text(path)
 
 
+def _piece_table(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], [x.split()[0] for x in PIECES.split(", ")])
+
+
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [x.split()[0] for x in PIECES.split(", ")]
     number = lambda x: None if x is None else int(x)
     for batch in batches:
         rows, held = [], 0
@@ -105,16 +109,14 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             head = dict(x.split(": ", 1) for x in raw[:end].decode().split("\r\n")[1:])
             data = raw[end + 4 : end + 4 + int(head["Content-Length"])]
             rows.append((
-                head.get("WARC-Segment-Origin-ID", head["WARC-Record-ID"]), int(head.get("WARC-Segment-Number", 1)), number(head.get("X-Page-ID")),
-                head["WARC-Type"], number(head.get("X-Refers-To-Page-ID")), int(head["X-Payload-Length"]), head["WARC-Payload-Digest"].removeprefix("sha1:"), data,
+                head.get("WARC-Segment-Origin-ID", head["WARC-Record-ID"]), int(head.get("WARC-Segment-Number", 1)), "WARC-Segment-Number" in head,
+                number(head.get("X-Page-ID")), head["WARC-Type"], number(head.get("X-Refers-To-Page-ID")), int(head["X-Payload-Length"]), head["WARC-Payload-Digest"].removeprefix("sha1:"), data,
             ))
             held += len(data)
             if held >= BATCH_BYTES:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names)
+                yield _piece_table(rows)
                 rows, held = [], 0
-        if rows:
-            types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
+        yield _piece_table(rows)
 
 
 def read_pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -155,9 +157,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record: page_id, record_type, refers_to, payload_bytes, payload_digest.
 
     The payload of every response is read and its length and digest checked; a
-    revisit carries those of the page it refers to.
+    revisit carries those of the page it refers to.  Only the pieces of
+    oversized payloads are brought together.
     """
+    schema = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string"
     pieces = read_pieces(spark, path)
-    return pieces.repartition("record_id").sortWithinPartitions("record_id", "piece").mapInArrow(
-        _verify, "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string"
-    )
+    whole = pieces.where("not segmented").mapInArrow(_verify, schema)
+    parts = pieces.where("segmented").repartition("record_id").sortWithinPartitions("record_id", "piece")
+    return whole.unionByName(parts.mapInArrow(_verify, schema))
