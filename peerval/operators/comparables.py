@@ -76,27 +76,22 @@ def outlier_flags(k: DataFrame) -> DataFrame:
     """z-score of each pair's K on each basis, and whether it is kept (z <= 2).
 
     ``x = trunc(K * 10000)``; mean and population standard deviation of x
-    over the pair's whole history.  The keep test is done in exact integer
-    arithmetic, ``(n*x - sum x)^2 <= 4 * (n * sum x^2 - (sum x)^2)``, so the
-    result does not depend on the order in which rows are summed.  A pair
-    without variance (a single row included) keeps nothing and has null z.
+    over the pair's whole history, first the mean and then the mean squared
+    distance from it, so that K of any size counts.  The keep test allows for
+    rounding in its last digits.  A pair without variance (a single row
+    included) keeps nothing and has null z.
     """
-    rows = long_k(k).withColumn(
-        "_x", (F.col("k") * F.lit(float(OUTLIER_SCALE))).try_cast("bigint")
-    )
+    scaled = F.col("k") * F.lit(float(OUTLIER_SCALE))
+    # From 2^53 on every double is whole.
+    x = F.when(F.abs(scaled) < F.lit(float(2**53)), scaled.try_cast("bigint").cast("double")).otherwise(scaled)
     w = Window.partitionBy(*PAIR, "basis")
-    dx = F.col("_x").cast("decimal(20,0)")
-    n = F.count("_x").over(w).cast("decimal(20,0)")
-    sx = F.sum(dx).over(w)
-    sxx = F.sum(dx * dx).over(w)
-    stats = rows.select("*", n.alias("_n"), sx.alias("_sx"), sxx.alias("_sxx"))
-    spread = F.col("_n") * F.col("_sxx") - F.col("_sx") * F.col("_sx")
-    dev = F.col("_n") * F.col("_x").cast("decimal(20,0)") - F.col("_sx")
-    z2 = F.lit(int(OUTLIER_Z * OUTLIER_Z))
-    std = F.sqrt(spread.cast("double")) / F.col("_n").cast("double")
-    mean = F.col("_sx").cast("double") / F.col("_n").cast("double")
-    z = F.when(spread > 0, F.abs(F.col("_x").cast("double") - mean) / std)
-    kept = F.coalesce((spread > 0) & (dev * dev <= z2 * spread), F.lit(False))
+    rows = long_k(k).withColumn("_x", x)
+    centred = rows.withColumn("_dev", F.col("_x") - F.avg("_x").over(w))
+    stats = centred.withColumn("_var", F.avg(F.col("_dev") * F.col("_dev")).over(w))
+    spread = F.col("_var") > 0
+    z = F.when(spread, F.abs("_dev") / F.sqrt("_var"))
+    limit = F.lit(OUTLIER_Z * OUTLIER_Z * (1 + 1e-12)) * F.col("_var")
+    kept = F.coalesce(spread & (F.col("_dev") * F.col("_dev") <= limit), F.lit(False))
     return stats.select(*PAIR, "basis", "report_date", "k", z.alias("z"), kept.alias("kept"))
 
 

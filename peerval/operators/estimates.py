@@ -113,7 +113,7 @@ def flatten_estimates(latest: DataFrame) -> DataFrame:
         field("fiscalyear", "int").alias("fiscal_year"),
         field("calendarquarter", "int").alias("calendar_quarter"),
         field("calendaryear", "int").alias("calendar_year"),
-        _first_value(first).cast("int").alias("num_estimates"),
+        _first_value(first).try_cast("int").alias("num_estimates"),
         measure("_low").alias("low"),
         measure("_high").alias("high"),
         measure("_mean").alias("mean"),

@@ -2,9 +2,10 @@
 
 A ticker set is a DataFrame with a ``ticker`` column, so one job serves a
 single ticker, a watchlist or every valued company alike.  The set is
-reduced to distinct tickers and applied as a semi join: each daily row is
-kept at most once, whatever the set repeats, and no column of the set is
-carried into the result.
+applied as a semi join: each daily row is kept at most once, whatever the set
+repeats, and no column of the set is carried into the result.  Both sides reach
+the join straight from their shuffle, so Spark can split a ticker with very
+many rows.
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ from pyspark.sql import DataFrame
 
 
 def _for_tickers(daily: DataFrame, tickers: DataFrame) -> DataFrame:
-    wanted = tickers.select("ticker").distinct()
-    return daily.join(wanted, "ticker", "left_semi")
+    return daily.join(tickers.select("ticker"), "ticker", "left_semi")
 
 
 def prices_for_tickers(prices_current: DataFrame, tickers: DataFrame) -> DataFrame:

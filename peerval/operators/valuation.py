@@ -59,11 +59,10 @@ def fair_value(
 
 def latest_prices(prices_current: DataFrame, tickers: DataFrame, as_of: dt.date) -> DataFrame:
     """The latest current close of each listed ticker dated at or before ``as_of``."""
-    dated = prices_current.filter(F.col("price_date") <= F.lit(as_of)).join(
-        tickers, "ticker", "left_semi"
-    )
+    dated = prices_current.filter(F.col("price_date") <= F.lit(as_of))
     latest = F.max_by(F.struct("price_date", "close"), "price_date")
-    return dated.groupBy("ticker").agg(latest.alias("p")).select(
+    newest = dated.groupBy("ticker").agg(latest.alias("p"))
+    return newest.join(tickers, "ticker", "left_semi").select(
         "ticker", "p.price_date", F.col("p.close").alias("price")
     )
 

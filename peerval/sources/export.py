@@ -10,6 +10,9 @@ from peerval.sources.tables import Tables, ddl
 # Datasets exported by ticker.
 MARKET_DATASETS = ("daily_prices", "daily_ratios", "income_statements", "quarterly_ratios")
 
+# Timestamps keep their microseconds.
+TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def first_group_tickers(roster: DataFrame) -> DataFrame:
     """Distinct tickers of the roster group with the smallest group_id.
@@ -33,8 +36,8 @@ def export_ticker_subset(
     for name in MARKET_DATASETS:
         path = f"{out_dir}/{name}"
         subset = tables[name].join(tickers.select("ticker"), "ticker", "left_semi")
-        subset.write.mode("errorifexists").csv(path, sep=";", header=True)
-        written = spark.read.schema(ddl(name)).csv(path, sep=";", header=True)
+        subset.write.mode("errorifexists").csv(path, sep=";", header=True, timestampFormat=TIMESTAMPS)
+        written = spark.read.schema(ddl(name)).csv(path, sep=";", header=True, timestampFormat=TIMESTAMPS)
         counts.append(
             written.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("dataset"), "ticker", "rows")

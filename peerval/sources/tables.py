@@ -73,8 +73,8 @@ def ddl(name: str) -> str:
 
 
 def typed(df: DataFrame, name: str) -> DataFrame:
-    """Select and cast the table's columns by name."""
-    return df.select([F.col(c).cast(t).alias(c) for c, t in TABLES[name]])
+    """Select and cast the table's columns by name; a malformed value becomes null."""
+    return df.select([F.col(c).try_cast(t).alias(c) for c, t in TABLES[name]])
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:

@@ -43,6 +43,8 @@ def apply_change_batch(
     if snapshot is None:
         snapshot = base
         base_max = base.agg(F.coalesce(F.max("group_id"), F.lit(0))).first()[0]
+    # Groups that this stream inserted are not open to its later changes, as in one batch.
+    batch = batch.filter((F.lower("op") == "insert") | (F.col("id") <= F.lit(base_max)))
     new = apply_catalog_changes(
         snapshot, batch, insert_base=F.lit(base_max), insert_offset=F.lit(inserts)
     )
