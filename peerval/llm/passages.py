@@ -20,7 +20,7 @@ from peerval.session import materialize
 
 WORDS = 5
 REACH = 6
-SLOTS = 1 << 20
+SLOTS = 1 << 24
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LAST = np.uint64(2**64 - 1)
 
@@ -121,7 +121,7 @@ def find_repeated_passages(spark: SparkSession, docs: DataFrame, similarity: flo
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("part")).distinct()
     slots = np.zeros(SLOTS, bool)
-    slots[[r.slot for r in wanted.select(F.expr(f"part & {SLOTS - 1}").alias("slot")).distinct().toLocalIterator()]] = True
+    slots[wanted.select(F.expr(f"cast(part & {SLOTS - 1} as int)").alias("slot")).distinct().toPandas()["slot"].to_numpy(int)] = True
     sets = docs.select("text").mapInArrow(_contents(slots), "part long, shingles array<long>").join(wanted, "part", "left_semi").dropDuplicates(["part"])
     sets = materialize(sets, spark, "paragraph-sets")
     both = pairs.join(sets.select(F.col("part").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("part").alias("b"), F.col("shingles").alias("y")), "b")
