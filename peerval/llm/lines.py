@@ -32,6 +32,13 @@ def similarity(a: Column, b: Column) -> Column:
     return F.get(F.transform(pair, lambda p: p["shared"] / F.greatest(F.size(p["x"]) + F.size(p["y"]) - p["shared"], F.lit(1))), F.lit(0))
 
 
+def _share_words(a: Column, b: Column) -> Column:
+    """A cheap first test: similar lines of several words have many of them in common."""
+    x, y = F.split(a, " "), F.split(b, " ")
+    most = F.greatest(F.size(F.array_distinct(x)), F.size(F.array_distinct(y)))
+    return (most < 5) | (F.size(F.array_intersect(x, y)) >= 0.4 * most)
+
+
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """(key columns, at, line, line_id) of the lines long enough to be compared."""
     lines = docs.select(F.col("doc_id").alias("line_doc"), F.xxhash64("text").alias("line_text"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
@@ -65,7 +72,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, at_least: float = 0.8, min
     texts = lines.select("line_id", "line", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
     texts = materialize(texts.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line")), spark, "pair-texts")
     both = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b")
-    classes = connected_components(spark, both.where(similarity(F.col("x"), F.col("y")) >= at_least).select("a", "b"))
+    classes = connected_components(spark, both.where(_share_words(F.col("x"), F.col("y"))).where(similarity(F.col("x"), F.col("y")) >= at_least).select("a", "b"))
 
     classed = places.join(classes.withColumnRenamed("node", "line_id"), "line_id", "left").select("line_doc", "line_text", "at", F.coalesce("component", "line_id").alias("class"))
     place = F.struct("line_doc", "line_text", "at")
