@@ -30,6 +30,8 @@ from peerval.session import materialize
 CELLS = 1 << 20
 BLOCK = 1 << 12
 
+PROFILE = 128
+
 Scan = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -38,6 +40,28 @@ def _set_key(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(int(mix(shingles + np.uint64(salt)).sum().astype(np.int64)) for salt in (1, 2))
 
 
+def _profile(shingles: np.ndarray) -> bytes:
+    """How many of the shingles fall in each of ``PROFILE`` cells, up to 255."""
+    counts = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % PROFILE, minlength=PROFILE)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _may_be_near(percent: int) -> Scan:
+    """Pairs whose profiles do not rule out a link.
+
+    Two sets share at most the lesser count of each cell.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PROFILE) for c in ("x", "y"))
+            least = np.minimum(x, y)
+            enough = least.sum(axis=1, dtype=np.int64) * (100 + percent) >= percent * batch.column("sizes").to_numpy(zero_copy_only=False)
+            yield batch.select(["a", "b"]).filter(pa.array(enough | (least == 255).any(axis=1)))
+
+    return keep
+
+
 def _new_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[np.ndarray, tuple[int, int]]]:
     """The shingle sets of a task's texts, each once."""
     seen = set()
@@ -97,7 +121,7 @@ def _regions(words: int, percent: int, frequency: np.ndarray) -> Scan:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            rows, pivots = [], []
+            rows, pivots, profiles = [], [], []
             for text in word_hashes(batch.column("text")):
                 shingles = shingle_hashes(text, words)
                 n, key = len(shingles), _set_key(shingles)
@@ -105,13 +129,15 @@ def _regions(words: int, percent: int, frequency: np.ndarray) -> Scan:
                 if n and key not in seen:
                     seen.add(key)
                     order = np.argsort(frequency[shingles % np.uint64(CELLS)], kind="stable")
+                    profiles.append(_profile(shingles))
                     pivots.append(shingles[order[: n - (percent * n + 99) // 100 + 1]].view(np.int64))
                 else:
+                    profiles.append(None)
                     pivots.append(np.zeros(0, np.int64))
             ends = np.concatenate(([0], np.cumsum([len(x) for x in pivots]))).astype(np.int32)
             flat = pa.array(np.concatenate(pivots) if pivots else [], pa.int64())
             columns = [pa.array([r[i] for r in rows], pa.int64()) for i in range(3)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns, pa.ListArray.from_arrays(pa.array(ends), flat)], ["id", "n", "key1", "key2", "pivots"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns, pa.array(profiles, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), flat)], ["id", "n", "key1", "key2", "profile", "pivots"])
 
     return place
 
@@ -147,18 +173,19 @@ def link_near_copies(spark: SparkSession, docs: DataFrame, words: int = 5, perce
     docs = docs.select("doc_id", "text")
     frequency = shingle_frequency(docs, words)
     identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row")).alias("id")
-    schema = f"id struct<doc_id:{dict(docs.dtypes)['doc_id']},text_hash:long,row:long>, n long, key1 long, key2 long, pivots array<long>"
+    schema = f"id struct<doc_id:{dict(docs.dtypes)['doc_id']},text_hash:long,row:long>, n long, key1 long, key2 long, profile binary, pivots array<long>"
     placed = materialize(docs.select(identity, "text").mapInArrow(_regions(words, percent, frequency), schema), spark, "regions")
     # Equal sets count once from here on: node is the least row that has the set and names its pivots.
     same = placed.where("size(pivots) > 0").groupBy("key1", "key2").agg(F.min("id.row").alias("node"))
     sets = materialize(same, spark, "sets")
-    nodes = placed.join(sets.select(F.col("node").alias("row")), F.col("id.row") == F.col("row"), "left_semi").select(F.col("id.row").alias("node"), "n", "pivots")
+    nodes = placed.join(sets.select(F.col("node").alias("row")), F.col("id.row") == F.col("row"), "left_semi").select(F.col("id.row").alias("node"), "n", "profile", "pivots")
+    profiles = materialize(nodes.select("node", "n", "profile"), spark, "profiles")
     copies = nodes.select("node", "n", F.posexplode("pivots").alias("at", "pivot"))
     used = copies.groupBy("pivot").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("pivot", "first")
     regions = materialize(copies.join(used, "pivot"), spark, "shared-regions")
 
     star = regions.alias("a").join(regions.where("node = first").alias("b"), "pivot").where("a.node <> a.first").where(_may_link("a", "b", percent))
-    near = _measure(spark, docs, sets, star.select(F.col("b.node").alias("a"), F.col("a.node").alias("b")), words)
+    near = _measure(spark, docs, sets, profiles, star.select(F.col("b.node").alias("a"), F.col("a.node").alias("b")), words, percent)
     links = near.where(f"shared * 100 >= {percent} * total").select("a", "b")
     found = connected_components(spark, links)
 
@@ -173,16 +200,21 @@ def link_near_copies(spark: SparkSession, docs: DataFrame, words: int = 5, perce
     triangle = F.coalesce(F.abs(F.col("a.distance") - F.col("b.distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
     across = parts.where("part <> main").alias("a").join(parts.alias("b"), "pivot").where("a.part <> b.part").where(_may_link("a", "b", percent) & triangle)
     across = across.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-    more = _measure(spark, docs, sets, across, words).where(f"shared * 100 >= {percent} * total").select("a", "b")
+    more = _measure(spark, docs, sets, profiles, across, words, percent).where(f"shared * 100 >= {percent} * total").select("a", "b")
     components = connected_components(spark, found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     rows = placed.select("id.*", "n", "key1", "key2").join(sets, ["key1", "key2"], "left").join(components, "node", "left")
     return rows.select("doc_id", "text_hash", F.col("n").alias("n_shingles"), F.coalesce("component", F.when(F.col("n") > 0, F.col("node")), "row").alias("component"))
 
 
-def _measure(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """Pairs (a, b) of nodes with the exact sizes of their sets' intersection and union."""
-    pairs = materialize(pairs.distinct(), spark, "pairs")
+def _measure(spark: SparkSession, docs: DataFrame, sets: DataFrame, profiles: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes with the exact sizes of their sets' intersection and union.
+
+    Pairs that their profiles show to be too far apart are left out.
+    """
+    x, y = (profiles.select(F.col("node").alias(c), F.col("n").alias(f"n{c}"), F.col("profile").alias(p)) for c, p in (("a", "x"), ("b", "y")))
+    rough = pairs.distinct().join(x, "a").join(y, "b").select("a", "b", "x", "y", (F.col("na") + F.col("nb")).alias("sizes"))
+    pairs = materialize(rough.mapInArrow(_may_be_near(percent), "a long, b long"), spark, "pairs")
     wanted = materialize(pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct().join(sets, "node"), spark, "pair-sets")
     slots = np.zeros(CELLS, bool)
     slots[[r.slot for r in wanted.select(F.pmod("key1", F.lit(CELLS)).alias("slot")).distinct().toLocalIterator()]] = True
