@@ -15,7 +15,10 @@ def price_revision_audit(prices: DataFrame) -> DataFrame:
     different close (compared null-safely) than in the latest earlier load.
     """
     key = ["ticker", "price_date"]
-    distinct = prices.groupBy(*key, "load_id").agg(
+    # Dealt by key once; the aggregate and the window both keep that partitioning.
+    distinct = prices.select(*key, "load_id", "loaded_at", "close").repartition(*key).groupBy(
+        *key, "load_id"
+    ).agg(
         F.count(F.lit(1)).alias("_copies"),
         F.max("loaded_at").alias("loaded_at"),
         F.max("close").alias("close"),
