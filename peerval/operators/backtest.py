@@ -119,3 +119,51 @@ def hit_rate_by_horizon(rates: DataFrame) -> DataFrame:
         F.sum("over").alias("over"),
     )
     return agg.withColumn("hit_rate", safe_div(F.col("under") + F.col("over"), F.col("n")))
+
+
+def renormalized_signals(signals: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Score-weighted signal of the peers that have a trailing mean; the others are left out."""
+    scores = pairs.select(*PAIR, F.col("weight_score").alias("score")).filter("score is not null")
+    agg = signals.filter(F.col("trailing_mean").isNotNull()).join(scores, PAIR).groupBy(
+        "group_id", "target", "horizon", "report_date"
+    ).agg(
+        F.sum("score").alias("_s"),
+        F.sum(F.col("score") * F.col("k")).alias("_sk"),
+        F.sum(F.col("score") * F.col("trailing_mean")).alias("_sm"),
+    )
+    return agg.filter(F.col("_s") != 0).select(
+        "group_id", "target", "horizon", "report_date",
+        _below(F.col("_sk") / F.col("_s"), F.col("_sm") / F.col("_s")).alias("signal"),
+    )
+
+
+def target_scorecard(
+    targets: DataFrame, weighted: DataFrame, returns_scored: DataFrame, upside: DataFrame
+) -> DataFrame:
+    """Each target's latest weighted signal, its past hit rate and the fair-value upside.
+
+    One row per target, year horizon and return window, also where nothing is known.
+    """
+    key = ["group_id", "target", "horizon"]
+    grid = targets.select(
+        "group_id", F.col("ticker").alias("target"),
+        F.explode(F.array(*[F.lit(h) for h in YEAR_HORIZONS])).alias("horizon"),
+    ).withColumn("return_window", F.explode(F.array(*[F.lit(w) for w in RETURN_WINDOW_YEARS])))
+    latest = weighted.groupBy(*key).agg(
+        F.max("report_date").alias("signal_date"), F.max_by("signal", "report_date").alias("signal")
+    )
+    scored = returns_scored.filter(F.col("signal").isNotNull()).select(
+        "group_id", F.col("ticker").alias("target"), "horizon", "return_window", "report_date",
+        F.col("signal").alias("r"),
+    )
+    hits = weighted.join(scored, [*key, "report_date"]).groupBy(*key, "return_window").agg(
+        F.count(F.lit(1)).alias("n"), F.avg((F.col("signal") == F.col("r")).cast("int")).alias("hit_rate")
+    )
+    return (
+        grid.join(latest, key, "left").join(hits, [*key, "return_window"], "left")
+        .join(upside.select(*key, "upside"), key, "left")
+        .select(
+            *key, "return_window", "signal_date", "signal",
+            F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "hit_rate", "upside",
+        )
+    )

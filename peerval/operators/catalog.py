@@ -55,9 +55,11 @@ def apply_catalog_changes(
     """
     ch = normalised_changes(changes)
     deletes = ch.filter(F.col("op") == "delete").select(F.col("id").alias("group_id"))
-    updates = ch.filter(F.col("op") == "update").select(
-        F.col("id").alias("group_id"), *[F.col(c).alias(f"_u_{c}") for c in UPDATABLE]
-    )
+    # Of several updates of one group, each column's latest supplied value counts.
+    updates = ch.filter(F.col("op") == "update").groupBy(F.col("id").alias("group_id")).agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.col("change_id"))).alias(f"_u_{c}")
+        for c in UPDATABLE
+    ])
     inserts = ch.filter(F.col("op") == "insert")
     kept = groups.select(*CATALOG_COLUMNS).join(deletes, "group_id", "left_anti")
     updated = kept.join(updates, "group_id", "left").select(
@@ -89,3 +91,29 @@ def change_counts(groups: DataFrame, changes: DataFrame) -> DataFrame:
     return marked.groupBy("op").agg(
         F.count(F.lit(1)).alias("changes"), F.count_if(hits).alias("affected")
     )
+
+
+def change_results(groups: DataFrame, changes: DataFrame) -> DataFrame:
+    """The group each change concerned and how many rows it affected (0 or 1).
+
+    An insert names the id that ``apply_catalog_changes`` gives its group.  An
+    update or delete affects a group of ``groups`` that no earlier change deleted.
+    """
+    ch = normalised_changes(changes).select("change_id", "op", "id")
+    base = F.coalesce(groups.agg(F.max("group_id")).scalar(), F.lit(0))
+    inserted = sequence_numbers(
+        ch.filter(F.col("op") == "insert").select("change_id"), "change_id"
+    ).select("change_id", (base + F.col("seq")).alias("_new"))
+    gone = ch.filter(F.col("op") == "delete").groupBy("id").agg(F.min("change_id").alias("_gone"))
+    existing = groups.select(F.col("group_id").alias("id")).distinct().join(gone, "id", "left")
+    marked = ch.join(existing.withColumn("_exists", F.lit(True)), "id", "left").join(
+        inserted, "change_id", "left"
+    )
+    found = F.col("op").isin("update", "delete") & F.col("_exists").isNotNull() & (
+        F.col("_gone").isNull() | (F.col("change_id") <= F.col("_gone"))
+    )
+    hit = F.coalesce((F.col("op") == "insert") | found, F.lit(False))
+    return marked.select(
+        "change_id", "op", F.coalesce("_new", "id").cast("bigint").alias("group_id"),
+        hit.cast("int").alias("affected"),
+    )

@@ -86,3 +86,62 @@ def valuation_quarters(extended: DataFrame, targets: DataFrame, as_of: dt.date)
         groups, "group_id", "left_semi"
     )
     return dated.union(current).distinct()
+
+
+def _quarter_number(c: str) -> F.Column:
+    return F.year(c) * 4 + F.quarter(c)
+
+
+def forecast_accuracy(history: DataFrame, routed: DataFrame) -> DataFrame:
+    """Mean error of each group's past EPS forecasts by the quarters they looked ahead.
+
+    ``quarters_ahead`` counts the quarter ends from the forecast's date up to
+    the report date, which is not counted.  The latest forecast made that many
+    quarters ahead is the one compared; forecasts made after the quarter are not.
+    """
+    made = history.filter(
+        F.col("eps").isNotNull() & (F.col("forecast_date") <= F.col("report_date"))
+    ).withColumn("quarters_ahead", _quarter_number("report_date") - _quarter_number("forecast_date"))
+    latest = made.groupBy(*SERIES_KEY, "report_date", "quarters_ahead").agg(
+        F.max(F.struct("forecast_date", "eps"))["eps"].alias("planned")
+    )
+    reported = routed.filter(F.col("eps").isNotNull()).select("ticker", "report_date", "eps")
+    error = F.col("planned") - F.col("eps")
+    return latest.join(reported, ["ticker", "report_date"]).groupBy(
+        *SERIES_KEY, "quarters_ahead"
+    ).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(error).alias("mean_error"),
+        F.avg(F.abs(error)).alias("mean_abs_error"),
+    )
+
+
+def forecast_consensus_check(
+    forecasts: DataFrame, roster: DataFrame, estimates: DataFrame
+) -> DataFrame:
+    """The groups' own EPS forecasts beside the web service's consensus for the same quarters.
+
+    Only estimates of quarters without an actual count.  ``source`` tells which
+    side has the quarter; ``outside`` marks forecasts beyond the consensus range.
+    """
+    open_quarters = estimates.filter(
+        F.col("actual").isNull() & F.col("period_end_date").isNotNull()
+    ).groupBy("ticker", F.col("period_end_date").alias("report_date")).agg(
+        F.max_by(F.struct("low", "mean", "high"), "sequence").alias("e")
+    )
+    keys = [*SERIES_KEY, "report_date"]
+    consensus = roster.select(*SERIES_KEY).distinct().join(open_quarters, "ticker").select(
+        *keys, "e.low", "e.mean", "e.high", F.lit(True).alias("_c")
+    )
+    own = forecasts.groupBy(*keys).agg(F.max("eps").alias("forecast_eps")).withColumn(
+        "_f", F.lit(True)
+    )
+    both = F.col("_c").isNotNull() & F.col("_f").isNotNull()
+    source = F.when(both, "both").when(F.col("_f").isNotNull(), "forecast").otherwise("consensus")
+    eps, low, high = F.col("forecast_eps"), F.col("low"), F.col("high")
+    outside = F.when(
+        eps.isNotNull() & low.isNotNull() & high.isNotNull(), (eps < low) | (eps > high)
+    )
+    return own.join(consensus, keys, "full").select(
+        *keys, source.alias("source"), "forecast_eps", "low", "mean", "high",
+        outside.alias("outside"),
+    )

@@ -43,6 +43,14 @@ def routed_ratios(quarterly_ratios: DataFrame, families: DataFrame) -> DataFrame
     )
 
 
+def ratios_by_family(quarter_ratios: DataFrame, families: DataFrame) -> DataFrame:
+    """Quarterly ratios of every family, marked where it is the ticker's own."""
+    own = families.select("ticker", "family", F.lit(True).alias("_own"))
+    return quarter_ratios.join(own, ["ticker", "family"], "left").withColumn(
+        "is_own_family", F.coalesce("_own", F.lit(False))
+    ).drop("_own")
+
+
 def report_span(routed: DataFrame) -> DataFrame:
     """First and last report date per ticker and the whole years between them."""
     return (

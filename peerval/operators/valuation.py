@@ -118,14 +118,16 @@ def valuation_report(targets: DataFrame, comparables: DataFrame) -> DataFrame:
     )
 
 
-def fair_value_report(values: DataFrame) -> DataFrame:
+def fair_value_report(values: DataFrame, quarters: DataFrame) -> DataFrame:
     """Target-by-horizon grid with one fair-value column per basis and valuation quarter.
 
-    Column names are ``fv_qtr_YYYY_MM_DD`` and ``fv_ttm_YYYY_MM_DD``; the set
-    of quarters is read from the data by the pivot.
+    Column names are ``fv_qtr_YYYY_MM_DD`` and ``fv_ttm_YYYY_MM_DD``.
+    ``quarters`` are the valuation quarters, a few dates that name the columns.
     """
-    labelled = values.withColumn("_q", F.date_format("quarter", "yyyy_MM_dd"))
-    wide = labelled.groupBy("group_id", "target", "horizon").pivot("_q").agg(
+    label = F.date_format("quarter", "yyyy_MM_dd")
+    names = sorted(r[0] for r in quarters.select(label).distinct().collect() if r[0])
+    labelled = values.withColumn("_q", label)
+    wide = labelled.groupBy("group_id", "target", "horizon").pivot("_q", names).agg(
         F.first("fv_qtr").alias("fv_qtr"), F.first("fv_ttm").alias("fv_ttm")
     )
     renamed = wide

@@ -10,18 +10,22 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerval.constants import DEFAULT_AS_OF
 from peerval.operators import (
     audits,
     catalog,
     estimates,
+    forecasts,
     ingest,
     lookups,
+    published,
     resample,
     roster,
     statements,
 )
+from peerval.plans import publish
 from peerval.plans.valuation import Valuation
 from peerval.session import work_path
 from peerval.sources import export
@@ -337,7 +341,6 @@ def watchlist_prices(spark: SparkSession, root: str) -> DataFrame:
     return estimates.watchlist_prices(estimates.explode_watchlists(v.tables.peer_groups), v.prices)
 
 
-
 def prices_for_tickers(spark: SparkSession, root: str) -> DataFrame:
     """ticker, price_date, close, dividend: current prices of every ticker admitted to a group.
 
@@ -364,6 +367,12 @@ def apply_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
     return catalog.apply_catalog_changes(t.peer_groups, t.group_changes)
 
 
+def catalog_change_results(spark: SparkSession, root: str) -> DataFrame:
+    """change_id, op, group_id, affected: what each catalog change did."""
+    t = Tables(spark, root)
+    return catalog.change_results(t.peer_groups, t.group_changes)
+
+
 # Audits and summaries ---------------------------------------------------------
 def price_revision_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery: rows, copies, new keys, revised, unchanged, mean_abs_change."""
@@ -406,3 +415,47 @@ def export_ticker_subset(spark: SparkSession, root: str, out_dir: str | None = N
     t = Tables(spark, root)
     target = out_dir or work_path(spark, "export")
     return export.export_ticker_subset(spark, t, export.first_group_tickers(t.roster), target)
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Error of past EPS forecasts per group, ticker and quarters looked ahead."""
+    v = _v(spark, root)
+    return forecasts.forecast_accuracy(v.tables.forecast_history, v.routed)
+
+
+def forecast_consensus_check(spark: SparkSession, root: str) -> DataFrame:
+    """The groups' EPS forecasts beside the web service's consensus."""
+    t = Tables(spark, root)
+    return forecasts.forecast_consensus_check(
+        t.forecasts, t.roster, estimates.estimate_history(t.api_responses)
+    )
+
+
+def quarterly_ratios_last_by_family(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor quarterly ratios per ticker, family and calendar quarter, with is_own_family."""
+    v = _v(spark, root)
+    measures = ("gross_margin", "operating_margin", "net_margin", "return_on_equity", "debt_to_equity")
+    last = resample.resample_last(
+        v.tables.quarterly_ratios, "quarterly", measures, ("ticker", "family"), "report_date"
+    )
+    return statements.ratios_by_family(last, v.families)
+
+
+def published_pe_history(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing P/E of every company on every trading day, from statements published by then."""
+    v = _v(spark, root)
+    last_year = v.tables.daily_prices.agg(F.year(F.max("price_date"))).scalar()
+    earnings = published.published_earnings(v.tables.income_statements, v.families)
+    return published.published_pe_history(v.prices, earnings, v.families, last_year)
+
+
+def target_scorecard(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each target's present signal, its past hit rate and its fair-value upside."""
+    return _v(spark, root, as_of).target_scorecard
+
+
+def publish_valuation(
+    spark: SparkSession, root: str, out_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Write every result table of one date; table_name, group_id, rows."""
+    return publish.publish_valuation(spark, root, out_dir or work_path(spark, "published"), as_of)

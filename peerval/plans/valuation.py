@@ -195,7 +195,7 @@ class Valuation:
 
     @cached_property
     def fair_value_report(self) -> DataFrame:
-        return valuation.fair_value_report(self.fair_value)
+        return valuation.fair_value_report(self.fair_value, self.valuation_quarters)
 
     # Back-test ------------------------------------------------------------
     @cached_property
@@ -218,6 +218,13 @@ class Valuation:
     def backtest_hit_rates(self) -> DataFrame:
         return backtest.backtest_hit_rates(self.return_signals, self.all_peer_signals)
 
+    @cached_property
+    def target_scorecard(self) -> DataFrame:
+        return backtest.target_scorecard(
+            self.targets, backtest.renormalized_signals(self.peer_signals, self.pairs),
+            self.return_signals, self.fair_value_upside,
+        )
+
     @cached_property
     def hit_rate_by_horizon(self) -> DataFrame:
         return backtest.hit_rate_by_horizon(self.backtest_hit_rates)

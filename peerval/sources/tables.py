@@ -52,6 +52,11 @@ TABLES: dict[str, list[tuple[str, str]]] = {
         ("group_id", "bigint"), ("ticker", "string"), ("report_date", "date"),
         ("eps", "double"), ("revenue_millions", "double"), ("dividend", "double"),
     ],
+    "forecast_history": [
+        ("group_id", "bigint"), ("ticker", "string"), ("forecast_date", "date"),
+        ("report_date", "date"), ("eps", "double"), ("revenue_millions", "double"),
+        ("dividend", "double"),
+    ],
     "api_responses": [
         ("response_id", "bigint"), ("endpoint", "string"), ("ticker", "string"),
         ("status", "int"), ("body", "string"), ("fetched_at", "timestamp"),
