@@ -2,8 +2,8 @@
 
 Tables under ``out_dir``, both partitioned by ``bucket`` (a hash of the
 ticker): ``latest`` holds the latest usable response per (ticker, endpoint),
-``estimates`` the flattened rows of each ticker.  A batch rewrites only the
-buckets of the tickers it carries, so a newer response replaces the
+``estimates`` the flattened rows of each ticker.  A batch writes new versions
+of only the buckets of the tickers it carries, so a newer response replaces the
 ticker's periods, removing those it no longer has.
 """
 
@@ -16,10 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from peerval.operators.estimates import flatten_estimates, unusable_responses, usable_responses
 from peerval.sources.tables import ddl
 from peerval.streaming.tables import (
-    overwrite_partitions,
+    current_partitions,
+    finish_batch,
+    last_finished,
     partition_values,
-    read_partitions,
-    rewrite_partitions,
+    read_batches,
+    write_batch,
 )
 
 BUCKETS = 64
@@ -27,6 +29,11 @@ LATEST_DDL = (
     "ticker string, endpoint string, fetched_at timestamp, response_id bigint, body string, "
     "bucket int"
 )
+ESTIMATES_DDL = (
+    "ticker string, sequence int, period_end_date date, period_type string, fiscal_quarter int, "
+    "fiscal_year int, calendar_quarter int, calendar_year int, num_estimates int, low double, "
+    "high double, mean double, actual double, bucket int"
+)
 
 
 def bucket_of(ticker: F.Column) -> F.Column:
@@ -44,18 +51,17 @@ def apply_response_batch(spark: SparkSession, batch: DataFrame, batch_id: int, o
         bucket_of(F.col("ticker")).alias("bucket"),
     )
     buckets = partition_values(fresh, "bucket")
-    if not buckets:
-        return
-    stored = read_partitions(spark, f"{out_dir}/latest", LATEST_DDL, "bucket", buckets)
+    earlier = read_batches(spark, f"{out_dir}/latest", LATEST_DDL, batch_id - 1)
+    stored = current_partitions(earlier.filter(F.col("bucket").isin(buckets)), "bucket")
     newest = F.max_by(F.struct("fetched_at", "response_id", "body"), F.struct("fetched_at", "response_id"))
     latest = (
-        stored.unionByName(fresh)
+        stored.select(*fresh.columns).unionByName(fresh)
         .groupBy("bucket", "ticker", "endpoint")
         .agg(newest.alias("r"))
         .select("ticker", "endpoint", "r.fetched_at", "r.response_id", "r.body", "bucket")
     )
-    rewrite_partitions(spark, latest, f"{out_dir}/latest", "bucket", "latest", ("ticker", "endpoint"))
-    touched = read_partitions(spark, f"{out_dir}/latest", LATEST_DDL, "bucket", buckets)
+    write_batch(latest, f"{out_dir}/latest", "bucket", batch_id, ("ticker", "endpoint"))
+    touched = spark.read.schema(LATEST_DDL).parquet(f"{out_dir}/latest/batch={batch_id}")
     flat = flatten_estimates(touched.withColumn("doc", F.try_parse_json("body"))).withColumn(
         "bucket", bucket_of(F.col("ticker"))
     )
@@ -65,7 +71,8 @@ def apply_response_batch(spark: SparkSession, batch: DataFrame, batch_id: int, o
         empty.select(*[F.lit(None).cast(flat.schema[c].dataType).alias(c) for c in flat.columns
                        if c != "bucket"], "bucket"),
     )
-    overwrite_partitions(keep, f"{out_dir}/estimates", "bucket", ("ticker",))
+    write_batch(keep, f"{out_dir}/estimates", "bucket", batch_id, ("ticker",))
+    finish_batch(spark, batch_id, out_dir)
 
 
 def start_estimate_stream(
@@ -90,5 +97,7 @@ def start_estimate_stream(
 
 def current_estimates(spark: SparkSession, out_dir: str) -> DataFrame:
     """The maintained estimates, one row per ticker and relative period."""
-    rows = spark.read.parquet(f"{out_dir}/estimates")
-    return rows.filter(F.col("ticker").isNotNull()).drop("bucket")
+    rows = read_batches(
+        spark, f"{out_dir}/estimates", ESTIMATES_DDL, last_finished(spark, out_dir)
+    )
+    return current_partitions(rows, "bucket").filter(F.col("ticker").isNotNull()).drop("bucket")

@@ -3,13 +3,13 @@
 Tables under ``out_dir``, all partitioned by ``quarter_end``, the last day of
 the price's calendar quarter:
 
-* ``deliveries`` -- distinct usable delivered rows;
+* ``deliveries`` -- usable delivered rows, appended batch by batch;
 * ``current`` -- the winning row per (ticker, price_date) with its revision count;
 * ``quarter_sums`` -- per ticker and quarter, sums and counts of close and dividend;
 * ``quarantine/batch=N`` -- unusable rows of batch N with their reason.
 
-A late or revised row rewrites only the quarter it falls in.
-No quarter is ever closed.
+A late or revised row writes a new version of the quarter it falls in; other
+quarters, and all stored deliveries, stay as they are.  No quarter is ever closed.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from peerval.operators.ingest import close_problem, ingest_daily_prices, quarant
 from peerval.operators.resample import fill_empty_periods
 from peerval.sources.tables import ddl
 from peerval.streaming.tables import (
-    overwrite_partitions,
+    current_partitions,
+    finish_batch,
+    last_finished,
     partition_values,
-    read_partitions,
-    rewrite_partitions,
+    read_batches,
+    write_batch,
 )
 
 DELIVERY_DDL = (
@@ -52,28 +54,22 @@ def apply_price_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_
         "ticker", "price_date", "load_id", "loaded_at", "close", "dividend",
         quarter_end("price_date").alias("quarter_end"),
     )
-    quarters = partition_values(fresh, "quarter_end")
-    if not quarters:
-        return
-    stored = read_partitions(spark, f"{out_dir}/deliveries", DELIVERY_DDL, "quarter_end", quarters)
-    deliveries = stored.unionByName(fresh).dropDuplicates(["ticker", "price_date", "load_id"])
-    rewrite_partitions(
-        spark, deliveries, f"{out_dir}/deliveries", "quarter_end", "deliveries",
-        ("ticker", "price_date", "load_id"),
-    )
-
-    touched = read_partitions(spark, f"{out_dir}/deliveries", DELIVERY_DDL, "quarter_end", quarters)
-    current = ingest_daily_prices(touched.drop("quarter_end")).withColumn(
-        "quarter_end", quarter_end("price_date")
+    write_batch(
+        fresh, f"{out_dir}/deliveries", "quarter_end", batch_id, ("ticker", "price_date", "load_id")
     )
-    overwrite_partitions(current, f"{out_dir}/current", "quarter_end", ("ticker", "price_date"))
+    quarters = partition_values(fresh, "quarter_end")
+    delivered = read_batches(spark, f"{out_dir}/deliveries", DELIVERY_DDL, batch_id)
+    touched = delivered.filter(F.col("quarter_end").isin(quarters)).drop("quarter_end", "batch")
+    current = ingest_daily_prices(touched).withColumn("quarter_end", quarter_end("price_date"))
+    write_batch(current, f"{out_dir}/current", "quarter_end", batch_id, ("ticker", "price_date"))
 
-    rows = read_partitions(spark, f"{out_dir}/current", CURRENT_DDL, "quarter_end", quarters)
-    sums = rows.groupBy("ticker", "quarter_end").agg(
+    written = spark.read.schema(CURRENT_DDL).parquet(f"{out_dir}/current/batch={batch_id}")
+    sums = written.groupBy("ticker", "quarter_end").agg(
         F.sum("close").alias("sum_close"), F.count("close").alias("n_close"),
         F.sum("dividend").alias("sum_dividend"), F.count("dividend").alias("n_dividend"),
     )
-    overwrite_partitions(sums, f"{out_dir}/quarter_sums", "quarter_end", ("ticker",))
+    write_batch(sums, f"{out_dir}/quarter_sums", "quarter_end", batch_id, ("ticker",))
+    finish_batch(spark, batch_id, out_dir)
 
 
 def start_price_stream(
@@ -102,12 +98,14 @@ def start_price_stream(
 
 def current_prices(spark: SparkSession, out_dir: str) -> DataFrame:
     """The maintained current price table."""
-    return spark.read.schema(CURRENT_DDL).parquet(f"{out_dir}/current").drop("quarter_end")
+    rows = read_batches(spark, f"{out_dir}/current", CURRENT_DDL, last_finished(spark, out_dir))
+    return current_partitions(rows, "quarter_end").drop("quarter_end")
 
 
 def quarterly_means(spark: SparkSession, out_dir: str) -> DataFrame:
     """Quarterly mean close and dividend from the maintained sums, empty quarters kept."""
-    sums = spark.read.schema(SUMS_DDL).parquet(f"{out_dir}/quarter_sums")
+    rows = read_batches(spark, f"{out_dir}/quarter_sums", SUMS_DDL, last_finished(spark, out_dir))
+    sums = current_partitions(rows, "quarter_end")
     buckets = sums.select(
         "ticker", "quarter_end",
         F.try_divide("sum_close", "n_close").alias("close"),

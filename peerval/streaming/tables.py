@@ -1,12 +1,16 @@
-"""Partitioned Parquet tables updated in place by micro-batches."""
+"""Partitioned Parquet tables kept current by micro-batches.
+
+Batch N writes the partitions it changes to ``{table}/batch=N`` and never
+touches what earlier batches wrote.  A partition's current rows are those of
+the latest finished batch that wrote it.  A batch that was stopped is not in
+``finished``, so nobody reads it, and its replay writes the same folder again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerval.session import materialize
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the cluster's file system."""
@@ -15,24 +19,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def read_partitions(
-    spark: SparkSession, path: str, schema: str, part_col: str, values: list
-) -> DataFrame:
-    """Rows of the stored table in the listed partitions (none when it does not exist yet)."""
-    if not values or not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).filter(F.col(part_col).isin(values))
-
-
 def partition_values(df: DataFrame, part_col: str) -> list:
-    """Distinct partition values a batch touches (months or buckets: a bounded list)."""
+    """Distinct partition values a batch touches (quarters or buckets: a bounded list)."""
     return [r[0] for r in df.select(part_col).distinct().collect()]
 
 
-def overwrite_partitions(
-    df: DataFrame, path: str, part_col: str, cluster_cols: tuple[str, ...] = ()
+def write_batch(
+    df: DataFrame, path: str, part_col: str, batch_id: int, cluster_cols: tuple[str, ...] = ()
 ) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions stay.
+    """Write the partitions that batch ``batch_id`` changes.
 
     Rows are range-partitioned by the partition column and then by
     ``cluster_cols``, so each task writes a contiguous slice of one or a few
@@ -41,19 +36,40 @@ def overwrite_partitions(
     """
     (
         df.repartitionByRange(part_col, *cluster_cols).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part_col)
-        .parquet(path)
+        .partitionBy(part_col).parquet(f"{path}/batch={batch_id}")
     )
 
 
-def rewrite_partitions(
-    spark: SparkSession, df: DataFrame, path: str, part_col: str, name: str,
-    cluster_cols: tuple[str, ...] = (),
-) -> None:
-    """Overwrite partitions of a table with rows computed from that same table.
+def read_batches(spark: SparkSession, path: str, schema: str, last: int) -> DataFrame:
+    """All rows, with their ``batch``, that the batches up to ``last`` wrote.
+
+    Spark starts a batch only after the one before it ended, so all batches
+    before the running one are whole.
+    """
+    if not exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, batch bigint")
+    return spark.read.schema(f"{schema}, batch bigint").parquet(path).filter(F.col("batch") <= last)
 
-    The rows are first written to a fresh folder, since a job may not
-    overwrite the files it is reading.
+
+def last_finished(spark: SparkSession, out_dir: str) -> int:
+    """The latest finished batch, -1 before the first."""
+    if not exists(spark, f"{out_dir}/finished"):
+        return -1
+    done = spark.read.schema("batch bigint").parquet(f"{out_dir}/finished")
+    return done.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+
+
+def current_partitions(rows: DataFrame, part_col: str) -> DataFrame:
+    """Of rows from ``read_batches``, those of each partition's latest batch.
+
+    The latest batches are one row per partition, so broadcasting them is bounded.
     """
-    overwrite_partitions(materialize(df, spark, name), path, part_col, cluster_cols)
+    latest = rows.groupBy(part_col).agg(F.max("batch").alias("batch"))
+    return rows.join(F.broadcast(latest), [part_col, "batch"], "left_semi").drop("batch")
+
+
+def finish_batch(spark: SparkSession, batch_id: int, out_dir: str) -> None:
+    """Let readers see what batch ``batch_id`` wrote."""
+    spark.createDataFrame([(batch_id,)], "batch bigint").coalesce(1).write.mode("append").parquet(
+        f"{out_dir}/finished"
+    )
