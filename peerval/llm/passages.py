@@ -20,9 +20,13 @@ from peerval.session import materialize
 
 WORDS = 5
 REACH = 6
+BANDS = 3
+RECENT = 1 << 16
 SLOTS = 1 << 24
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LAST = np.uint64(2**64 - 1)
+_HASHES = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 2 * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND_NAMES = [f"band{i}" for i in range(1, BANDS + 1)]
 
 
 def paragraph_starts(words: np.ndarray) -> np.ndarray:
@@ -30,11 +34,11 @@ def paragraph_starts(words: np.ndarray) -> np.ndarray:
     pairs = mix(words[:-1] * _FACTOR + words[1:])
     padded = np.full(len(pairs) + 2 * REACH, _LAST)
     padded[REACH : REACH + len(pairs)] = pairs
-    least = np.ones(len(pairs), bool)
-    for i in range(2 * REACH + 1):
-        if i != REACH:
-            least &= pairs < padded[i : i + len(pairs)]
-    cuts = np.flatnonzero(least) + 1
+    near, width = padded, 1  # near[i] is the least of padded[i : i + width]
+    while width < REACH:
+        step = min(width, REACH - width)
+        near, width = np.minimum(near[:-step], near[step:]), width + step
+    cuts = np.flatnonzero(pairs < np.minimum(near[: len(pairs)], near[REACH + 1 :])) + 1
     cuts = cuts[(cuts >= WORDS) & (cuts <= len(words) - WORDS)]
     return np.concatenate(([0], cuts))
 
@@ -56,25 +60,46 @@ def paragraphs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], len(words)), mix(shingles)
 
 
-def _signatures(starts: np.ndarray, shingles: np.ndarray) -> list[np.ndarray]:
-    """Per paragraph an id of its content and two independent least hashes, a band each."""
+def _inside(starts: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Which shingles lie within one paragraph."""
     inside = np.ones(len(shingles), bool)
     inside[(starts[1:, None] - np.arange(1, WORDS)).ravel()] = False
-    second = mix(shingles + np.uint64(1))
-    ids = np.add.reduceat(np.where(inside, mix(shingles + np.uint64(2)), np.uint64(0)), starts)
-    return [ids, *(np.minimum.reduceat(np.where(inside, x, _LAST), starts) for x in (shingles, second))]
+    return inside
+
+
+def _content_ids(starts: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Per paragraph an id of its content."""
+    return np.add.reduceat(np.where(_inside(starts, shingles), mix(shingles), np.uint64(0)), starts)
+
+
+def _bands(starts: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Per paragraph its bands, each made of two independent least hashes.
+
+    Paragraphs with a similarity of 0.8 share a band in 95 of 100 cases, those
+    with one of 0.9 in 99; a single run of words in common is seldom enough.
+    """
+    hashes = np.where(_inside(starts, shingles), shingles * _HASHES[:, None], _LAST)
+    least = np.minimum.reduceat(hashes, starts, axis=1)
+    return mix(mix(least[::2]) + least[1::2] + np.arange(BANDS, dtype=np.uint64)[:, None])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text its paragraphs; ``again`` marks those that the task has lately met, whose bands need no second look."""
+    lately = np.zeros(RECENT, np.uint64)
     for batch in batches:
         lengths, parts = [0], []
         for words in word_hashes(batch.column("text")):
             starts, ends, shingles = paragraphs(words)
             lengths.append(len(starts))
             if len(starts):
-                parts.append((starts, ends, *(x.view(np.int64) for x in _signatures(starts, shingles))))
-        columns = [pa.array(np.concatenate(x)) for x in zip(*parts)] if parts else [pa.array([], pa.int64())] * 5
-        found = pa.StructArray.from_arrays([c.cast(pa.int64()) for c in columns], ["start", "stop", "part", "band1", "band2"])
+                ids = _content_ids(starts, shingles)
+                slots = ids % np.uint64(RECENT)
+                again = lately[slots] == ids
+                lately[slots] = ids
+                parts.append((starts, ends, again, ids.view(np.int64), *_bands(starts, shingles).view(np.int64)))
+        columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, np.int64)] * (4 + BANDS)
+        kinds = [pa.int64(), pa.int64(), pa.bool_(), *[pa.int64()] * (1 + BANDS)]
+        found = pa.StructArray.from_arrays([pa.array(c.astype(k.to_pandas_dtype()), k) for c, k in zip(columns, kinds)], ["start", "stop", "again", "part", *_BAND_NAMES])
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), found)], ["id", "parts"])
 
 
@@ -88,7 +113,7 @@ def _contents(slots: np.ndarray):
             for words in word_hashes(batch.column("text")):
                 starts, ends, shingles = paragraphs(words)
                 if len(starts):
-                    parts = _signatures(starts, shingles)[0]
+                    parts = _content_ids(starts, shingles)
                     for i in np.flatnonzero(slots[parts % np.uint64(SLOTS)]):
                         if (part := int(parts[i].astype(np.int64))) not in seen:
                             seen.add(part)
@@ -112,11 +137,12 @@ def find_repeated_passages(spark: SparkSession, docs: DataFrame, similarity: flo
     """
     docs = docs.select("doc_id", "text")
     identity = F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("id")
-    schema = f"id struct<doc_id:{dict(docs.dtypes)['doc_id']},row:long>, parts array<struct<start:long,stop:long,part:long,band1:long,band2:long>>"
+    schema = f"id struct<doc_id:{dict(docs.dtypes)['doc_id']},row:long>, parts array<struct<start:long,stop:long,again:boolean,part:long,{','.join(f'{b}:long' for b in _BAND_NAMES)}>>"
     cut = materialize(docs.select(identity, "text").mapInArrow(_cut, schema), spark, "paragraphs")
     parts = cut.select("id.*", F.explode("parts").alias("p")).select("doc_id", "row", "p.*")
-    bands = parts.select("part", F.explode(F.array("band1", "band2")).alias("band"))
-    shared = bands.groupBy("band").agg(F.min("part").alias("first"), F.max("part").alias("last")).where("first < last").select("band", "first")
+    # Both readers need the rows dealt by band.
+    bands = parts.where("not again").select("part", F.explode(F.array(*_BAND_NAMES)).alias("band")).repartition("band")
+    shared = bands.groupBy("band").agg(F.min("part").alias("first"))
     pairs = materialize(bands.join(shared, "band").where("part <> first").select(F.col("first").alias("a"), F.col("part").alias("b")).distinct(), spark, "paragraph-pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("part")).distinct()
@@ -128,10 +154,12 @@ def find_repeated_passages(spark: SparkSession, docs: DataFrame, similarity: flo
     same = F.size(F.array_intersect("x", "y"))
     classes = connected_components(spark, both.where(same >= similarity * (F.size("x") + F.size("y") - same)).select("a", "b"))
 
-    # Only classes met in two documents or more count; partial sums meet first, so a passage in very many is no burden.
-    classed = parts.join(classes.withColumnRenamed("node", "part"), "part", "left").select("doc_id", "row", "start", "stop", F.coalesce("component", "part").alias("passage"))
-    spread = classed.groupBy("passage").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last").select("passage", "first")
-    found = classed.join(spread, "passage").withColumn("keep", F.col("row") == F.col("first"))
+    # Only classes met in two documents or more count; few paragraphs are in one, and only their places are looked up.
+    rows = parts.groupBy("part").agg(F.min("row").alias("first"), F.max("row").alias("last")).join(classes.withColumnRenamed("node", "part"), "part", "left")
+    rows = materialize(rows.where("first < last or component is not null").withColumn("passage", F.coalesce("component", "part")), spark, "repeated-paragraphs")
+    spread = rows.groupBy("passage").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last").select("passage", "first")
+    places = parts.select("doc_id", "row", "start", "stop", "part")
+    found = places.join(rows.select("part", "passage").join(spread, "passage"), "part").withColumn("keep", F.col("row") == F.col("first"))
     along = Window.partitionBy("row").orderBy("start")
     new = F.coalesce((F.lag("stop").over(along) != F.col("start")) | (F.lag("keep").over(along) != F.col("keep")), F.lit(True))
     runs = found.withColumn("new", new.cast("int")).withColumn("run", F.sum("new").over(along))
