@@ -28,8 +28,10 @@ def signature(line: Column) -> Column:
 def similarity(a: Column, b: Column) -> Column:
     """Exact Jaccard similarity of two lines' five-character shingles."""
     x, y = (F.array_distinct(F.regexp_extract_all(c, F.lit("(?=(.{5}))"), F.lit(1))) for c in (a, b))
-    pair = F.array(F.struct(x.alias("x"), y.alias("y"), F.size(F.array_intersect(x, y)).alias("shared")))
-    return F.get(F.transform(pair, lambda p: p["shared"] / F.greatest(F.size(p["x"]) + F.size(p["y"]) - p["shared"], F.lit(1))), F.lit(0))
+    # Nested steps, so that each set is built once; a filter would build it anew wherever it is named.
+    sets = F.array(F.struct(x.alias("x"), y.alias("y")))
+    sizes = F.transform(sets, lambda p: F.struct((F.size(p["x"]) + F.size(p["y"])).alias("both"), F.size(F.array_intersect(p["x"], p["y"])).alias("shared")))
+    return F.get(F.transform(sizes, lambda p: p["shared"] / F.greatest(p["both"] - p["shared"], F.lit(1))), F.lit(0))
 
 
 def _share_words(a: Column, b: Column) -> Column:
