@@ -1,8 +1,9 @@
-"""Find passages that repeat across documents, by MinHash banding of paragraphs.
+"""Find passages that repeat across documents, word by word and without comparing pairs.
 
-Paragraphs are cut by their content: a cut lies where a pair of words hashes
-lower than all pairs near it.  A passage pasted anywhere is therefore cut the
-same way in each document, whatever surrounds it.
+A word is repeated if it lies in a long enough run of words that also stands in
+another document.  Runs are counted by their hashes, so every run meets all its
+copies at once.  Only runs around a seed, a short run picked by its content,
+that several documents have are looked at; every run holds a seed.
 """
 
 from __future__ import annotations
@@ -11,157 +12,189 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerval.llm.components import connected_components
+from peerval.llm.decontaminate import gram_size, winnow
 from peerval.llm.words import mix, word_hashes
 from peerval.session import materialize
 
-WORDS = 5
-REACH = 6
-BANDS = 3
-RECENT = 1 << 16
-SLOTS = 1 << 24
+SHINGLE = 5
+SLOTS = 1 << 27
+BLOCK = 1 << 19
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_LAST = np.uint64(2**64 - 1)
-_HASHES = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 2 * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BAND_NAMES = [f"band{i}" for i in range(1, BANDS + 1)]
-
-
-def paragraph_starts(words: np.ndarray) -> np.ndarray:
-    """First words of the paragraphs, cut where a word pair's hash is least within ``REACH`` words."""
-    pairs = mix(words[:-1] * _FACTOR + words[1:])
-    padded = np.full(len(pairs) + 2 * REACH, _LAST)
-    padded[REACH : REACH + len(pairs)] = pairs
-    near, width = padded, 1  # near[i] is the least of padded[i : i + width]
-    while width < REACH:
-        step = min(width, REACH - width)
-        near, width = np.minimum(near[:-step], near[step:]), width + step
-    cuts = np.flatnonzero(pairs < np.minimum(near[: len(pairs)], near[REACH + 1 :])) + 1
-    cuts = cuts[(cuts >= WORDS) & (cuts <= len(words) - WORDS)]
-    return np.concatenate(([0], cuts))
-
-
-def paragraphs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of a text's paragraphs, and the hashes of all its shingles.
-
-    The shingles of paragraph i are those that start from starts[i] to
-    ends[i] - WORDS.  Texts of fewer words than a shingle have none.
-    """
-    if len(words) < WORDS:
-        none = np.zeros(0, np.int64)
-        return none, none, words[:0]
-    count = len(words) - WORDS + 1
-    shingles = np.zeros(count, np.uint64)
-    for i in range(WORDS):
-        shingles = shingles * _FACTOR + words[i : i + count]
-    starts = paragraph_starts(words)
-    return starts, np.append(starts[1:], len(words)), mix(shingles)
-
 
-def _inside(starts: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """Which shingles lie within one paragraph."""
-    inside = np.ones(len(shingles), bool)
-    inside[(starts[1:, None] - np.arange(1, WORDS)).ravel()] = False
-    return inside
 
+def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays) if arrays else [], kind))
 
-def _content_ids(starts: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """Per paragraph an id of its content."""
-    return np.add.reduceat(np.where(_inside(starts, shingles), mix(shingles), np.uint64(0)), starts)
 
+def _seeds(run: int):
+    """Per text the hashes of its seeds."""
 
-def _bands(starts: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """Per paragraph its bands, each made of two independent least hashes.
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seeds = [winnow(words, run)[1].view(np.int64) for words in word_hashes(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), _lists(seeds, pa.int64())], ["row", "seeds"])
 
-    Paragraphs with a similarity of 0.8 share a band in 95 of 100 cases, those
-    with one of 0.9 in 99; a single run of words in common is seldom enough.
-    """
-    hashes = np.where(_inside(starts, shingles), shingles * _HASHES[:, None], _LAST)
-    least = np.minimum.reduceat(hashes, starts, axis=1)
-    return mix(mix(least[::2]) + least[1::2] + np.arange(BANDS, dtype=np.uint64)[:, None])
+    return pick
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text its paragraphs; ``again`` marks those that the task has lately met, whose bands need no second look."""
-    lately = np.zeros(RECENT, np.uint64)
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bit per slot that is met, in blocks of ``BLOCK`` slots."""
+    marked: dict[int, np.ndarray] = {}
     for batch in batches:
-        lengths, parts = [0], []
-        for words in word_hashes(batch.column("text")):
-            starts, ends, shingles = paragraphs(words)
-            lengths.append(len(starts))
-            if len(starts):
-                ids = _content_ids(starts, shingles)
-                slots = ids % np.uint64(RECENT)
-                again = lately[slots] == ids
-                lately[slots] = ids
-                parts.append((starts, ends, again, ids.view(np.int64), *_bands(starts, shingles).view(np.int64)))
-        columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, np.int64)] * (4 + BANDS)
-        kinds = [pa.int64(), pa.int64(), pa.bool_(), *[pa.int64()] * (1 + BANDS)]
-        found = pa.StructArray.from_arrays([pa.array(c.astype(k.to_pandas_dtype()), k) for c, k in zip(columns, kinds)], ["start", "stop", "again", "part", *_BAND_NAMES])
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), found)], ["id", "parts"])
-
-
-def _contents(slots: np.ndarray):
-    """The shingle sets of the paragraphs whose id falls in a marked slot."""
+        slots = batch.column("slot").to_numpy()
+        for block in np.unique(slots // BLOCK).tolist():
+            marked.setdefault(block, np.zeros(BLOCK, bool))[slots[slots // BLOCK == block] % BLOCK] = True
+    for block, met in marked.items():
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([np.packbits(met, bitorder="little").tobytes()])], ["block", "bits"])
+
+
+def _runs(run: int, slots: np.ndarray):
+    """Per text the places and hashes of the runs that hold a seed whose slot is marked."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
         for batch in batches:
-            ids, sets = [], []
+            places, hashes = [], []
             for words in word_hashes(batch.column("text")):
-                starts, ends, shingles = paragraphs(words)
-                if len(starts):
-                    parts = _content_ids(starts, shingles)
-                    for i in np.flatnonzero(slots[parts % np.uint64(SLOTS)]):
-                        if (part := int(parts[i].astype(np.int64))) not in seen:
-                            seen.add(part)
-                            ids.append(part)
-                            sets.append(np.unique(shingles[starts[i] : ends[i] - WORDS + 1]).view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["part", "shingles"])
+                at, seeds = winnow(words, run)
+                slot = seeds % np.uint64(SLOTS)
+                at = at[(slots[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+                if not len(at):
+                    places.append(np.zeros(0, np.int32))
+                    hashes.append(np.zeros(0, np.int64))
+                    continue
+                count = len(words) - run + 1
+                near = np.zeros(count + 1, np.int64)
+                np.add.at(near, np.maximum(at - run + gram_size(run), 0), 1)
+                np.add.at(near, np.minimum(at + 1, count), -1)
+                total = np.zeros(count, np.uint64)
+                for i in range(run):
+                    total = total * _FACTOR + words[i : i + count]
+                found = np.flatnonzero(near.cumsum()[:-1])
+                places.append(found.astype(np.int32))
+                hashes.append(mix(total[found]).view(np.int64))
+            out = pa.RecordBatch.from_arrays([batch.column("id"), _lists(places, pa.int32()), _lists(hashes, pa.int64())], ["id", "places", "runs"])
+            yield out.filter(pa.array([len(x) > 0 for x in places], pa.bool_()))
 
     return collect
 
 
+def join_runs(at: np.ndarray, other: np.ndarray, other_at: np.ndarray, run: int, similarity: float) -> list[tuple[int, int, int]]:
+    """(first run, start, stop) of the passages that repeated runs of one text make up.
+
+    ``at`` is sorted; ``other`` and ``other_at`` name another place of each run.
+    Words in between are taken in if the same other text goes on after them and
+    the two whole passages keep a Jaccard similarity of ``similarity``.
+    """
+    firsts = np.flatnonzero(np.concatenate(([True], at[1:] > at[:-1] + run)))
+    lasts = np.append(firsts[1:], len(at)) - 1
+    out: list[tuple[int, int, int]] = []
+    shared = both = 0
+    for i, j in zip(firsts.tolist(), lasts.tolist()):
+        start, stop = int(at[i]), int(at[j]) + run
+        size = max(stop - start - SHINGLE + 1, 1)
+        if out and other[i] == other[i - 1]:
+            gap, other_gap = start - out[-1][2], int(other_at[i]) - int(other_at[i - 1]) - run
+            sizes = both + 2 * size + gap + other_gap + 2 * (SHINGLE - 1)
+            if other_gap >= 0 and shared + size >= similarity * (sizes - shared - size):
+                out[-1] = (out[-1][0], out[-1][1], stop)
+                shared, both = shared + size, sizes
+                continue
+        out.append((i, start, stop))
+        shared, both = size, 2 * size
+    return out
+
+
+def _sorted_rows(column: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
+    """The fields of each list of structs, sorted by the field ``at``."""
+    ends, flat = column.offsets.to_numpy(), column.values
+    fields = {flat.type.field(i).name: flat.field(i).to_numpy(zero_copy_only=False) for i in range(flat.type.num_fields)}
+    for a, b in zip(ends[:-1], ends[1:]):
+        order = np.argsort(fields["at"][a:b], kind="stable")
+        yield {name: values[a:b][order] for name, values in fields.items()}
+
+
+def _name(run: int, similarity: float):
+    """Name the runs that a text has first by the passage they make up there."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for row, x in zip(batch.column("first").to_pylist(), _sorted_rows(batch.column("found"))):
+                passages = join_runs(x["at"], x["last"], x["last_at"], run, similarity)
+                starts = np.array([(i, start) for i, start, _ in passages])
+                names = mix(np.array([row], np.uint64) * _FACTOR + starts[:, 1].astype(np.uint64)).view(np.int64)
+                passage = np.repeat(names, np.diff(np.append(starts[:, 0], len(x["at"]))))
+                parts.append((x["run"], np.full(len(passage), row), x["at"], x["last"], x["last_at"], passage))
+            if parts:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], ["run", "first", "first_at", "last", "last_at", "passage"])
+
+    return name
+
+
+def _passages(run: int, similarity: float):
+    """The passages of each text: those to remove, and what is left of those that stay."""
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for k, x in enumerate(_sorted_rows(batch.column("found"))):
+                removed: list[tuple[int, int]] = []
+                for keep in (False, True):
+                    at, other, other_at, passage = (x[c][x["keep"] == keep] for c in ("at", "other", "other_at", "passage"))
+                    for i, start, stop in join_runs(at, other, other_at, run, similarity) if len(at) else []:
+                        if not keep:
+                            removed.append((start, stop))
+                            rows.append((k, start, stop, int(passage[i]), False))
+                            continue
+                        for a, b in [x for x in removed if x[0] < stop and x[1] > start] + [(stop, stop)]:
+                            if a - start >= run:
+                                rows.append((k, start, a, int(passage[i]), True))
+                            start = max(start, b)
+            columns = list(zip(*rows)) or [()] * 5
+            ids = batch.column("doc_id").take(pa.array(columns[0], pa.int64()))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_())
+            yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, t) for c, t in zip(columns[1:], kinds))], ["doc_id", "start", "stop", "passage", "keep"])
+
+    return passages
+
+
 def find_repeated_passages(spark: SparkSession, docs: DataFrame, similarity: float = 0.8, min_words: int = 16) -> DataFrame:
     """Passages of at least ``min_words`` words that also stand in another document.
 
-    Paragraphs are alike if their five-word shingles have a Jaccard similarity
-    of at least ``similarity``; likeness connects them into classes, and
-    neighbouring repeated paragraphs form one passage.  Returns doc_id, start
-    and stop (word positions, stop exclusive), passage (the class of its first
-    paragraph) and keep: true for the first place of a class, false for
-    repetitions to remove.  Documents without such a passage, so also null and
-    empty texts, have no row.  Repeated rows count as separate documents.
+    Every run of ``min_words`` words that two documents share is found, whatever
+    surrounds it.  Runs that touch form one passage, and so do runs with changed
+    words in between while the five-word shingles of the passage and its other
+    place have a Jaccard similarity of at least ``similarity``.  (Two texts of
+    more than 16 words with a similarity of 0.8 always share 16 words in a row.)
+    Fewer than ``min_words`` words beyond a change are not part of the passage.
+
+    Returns doc_id, start and stop (word positions, stop exclusive), passage
+    (names the place that stays, by its first run) and keep: true for the first
+    place of a text, false for repetitions to remove.  Documents without such a
+    passage, so also null and empty texts, have no row.  Repeated rows count as
+    separate documents.
     """
-    docs = docs.select("doc_id", "text")
-    identity = F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("id")
-    schema = f"id struct<doc_id:{dict(docs.dtypes)['doc_id']},row:long>, parts array<struct<start:long,stop:long,again:boolean,part:long,{','.join(f'{b}:long' for b in _BAND_NAMES)}>>"
-    cut = materialize(docs.select(identity, "text").mapInArrow(_cut, schema), spark, "paragraphs")
-    parts = cut.select("id.*", F.explode("parts").alias("p")).select("doc_id", "row", "p.*")
-    # Both readers need the rows dealt by band.
-    bands = parts.where("not again").select("part", F.explode(F.array(*_BAND_NAMES)).alias("band")).repartition("band")
-    shared = bands.groupBy("band").agg(F.min("part").alias("first"))
-    pairs = materialize(bands.join(shared, "band").where("part <> first").select(F.col("first").alias("a"), F.col("part").alias("b")).distinct(), spark, "paragraph-pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("part")).distinct()
-    slots = np.zeros(SLOTS, bool)
-    slots[wanted.select(F.expr(f"cast(part & {SLOTS - 1} as int)").alias("slot")).distinct().toPandas()["slot"].to_numpy(int)] = True
-    sets = docs.select("text").mapInArrow(_contents(slots), "part long, shingles array<long>").join(wanted, "part", "left_semi").dropDuplicates(["part"])
-    sets = materialize(sets, spark, "paragraph-sets")
-    both = pairs.join(sets.select(F.col("part").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("part").alias("b"), F.col("shingles").alias("y")), "b")
-    same = F.size(F.array_intersect("x", "y"))
-    classes = connected_components(spark, both.where(same >= similarity * (F.size("x") + F.size("y") - same)).select("a", "b"))
-
-    # Only classes met in two documents or more count; few paragraphs are in one, and only their places are looked up.
-    rows = parts.groupBy("part").agg(F.min("row").alias("first"), F.max("row").alias("last")).join(classes.withColumnRenamed("node", "part"), "part", "left")
-    rows = materialize(rows.where("first < last or component is not null").withColumn("passage", F.coalesce("component", "part")), spark, "repeated-paragraphs")
-    spread = rows.groupBy("passage").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last").select("passage", "first")
-    places = parts.select("doc_id", "row", "start", "stop", "part")
-    found = places.join(rows.select("part", "passage").join(spread, "passage"), "part").withColumn("keep", F.col("row") == F.col("first"))
-    along = Window.partitionBy("row").orderBy("start")
-    new = F.coalesce((F.lag("stop").over(along) != F.col("start")) | (F.lag("keep").over(along) != F.col("keep")), F.lit(True))
-    runs = found.withColumn("new", new.cast("int")).withColumn("run", F.sum("new").over(along))
-    passages = runs.groupBy("doc_id", "row", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min_by("passage", "start").alias("passage"), F.first("keep").alias("keep"))
-    return passages.where(F.col("stop") - F.col("start") >= min_words).select("doc_id", "start", "stop", "passage", "keep")
+    docs = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    kind = dict(docs.dtypes)["doc_id"]
+    seeds = docs.select("row", "text").mapInArrow(_seeds(min_words), "row long, seeds array<long>").select("row", F.explode("seeds").alias("seed"))
+    shared = seeds.groupBy("seed").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
+    blocks = shared.select(F.expr(f"seed & {SLOTS - 1}L").alias("slot")).repartition(F.expr(f"slot div {BLOCK}")).mapInArrow(_mark, "block long, bits binary")
+    slots = np.zeros((SLOTS // BLOCK, BLOCK // 8), np.uint8)
+    for row in blocks.toLocalIterator():
+        slots[row.block] = np.frombuffer(row.bits, np.uint8)
+    slots = slots.ravel()
+
+    runs = docs.select(F.struct("doc_id", "row").alias("id"), "text").mapInArrow(_runs(min_words, slots), f"id struct<doc_id:{kind},row:long>, places array<int>, runs array<long>")
+    runs = materialize(runs, spark, "runs").select("id.*", F.explode(F.arrays_zip("places", "runs")).alias("r")).select("doc_id", "row", F.col("r.places").alias("at"), F.col("r.runs").alias("run"))
+    ends = runs.groupBy("run").agg(F.min("row").alias("first"), F.min_by("at", "row").alias("first_at"), F.max("row").alias("last"), F.max_by("at", "row").alias("last_at")).where("first < last")
+    firsts = ends.groupBy("first").agg(F.collect_list(F.struct(F.col("first_at").alias("at"), "last", "last_at", "run")).alias("found"))
+    named = materialize(firsts.mapInArrow(_name(min_words, similarity), "run long, first long, first_at int, last long, last_at int, passage long"), spark, "repeated-runs")
+
+    keep = F.col("row") == F.col("first")
+    place = F.struct("at", keep.alias("keep"), F.when(keep, F.col("last")).otherwise(F.col("first")).alias("other"), F.when(keep, F.col("last_at")).otherwise(F.col("first_at")).alias("other_at"), "passage")
+    found = runs.join(named, "run").groupBy("row", "doc_id").agg(F.collect_list(place).alias("found"))
+    return found.select("doc_id", "found").mapInArrow(_passages(min_words, similarity), f"doc_id {kind}, start long, stop long, passage long, keep boolean")

@@ -32,5 +32,25 @@ def test_pasted_passages(spark):
     assert {r.keep for r in rows} == {True, False}
 
 
+def test_short_and_changed_passages(spark):
+    rng = random.Random(5)
+    text = lambda n: [f"w{rng.randint(0, 10**6)}" for _ in range(n)]
+    docs, places = [], {}
+    for i in range(300):
+        passage = text(rng.choice([16, 20, 51, 60, 80]))
+        changed = list(passage)
+        if i % 2 and len(passage) > 50:
+            changed[len(passage) // 2] = "changed"
+        for doc_id, words in ((2 * i, passage), (2 * i + 1, changed)):
+            before = text(rng.randint(0, 40))
+            docs.append((doc_id, " ".join(before + words + text(rng.randint(0, 40)))))
+            places[doc_id] = (len(before), len(before) + len(words))
+    rows = find_repeated_passages(spark, spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.start, r.stop) for r in rows} == places and len(rows) == len(docs)
+    names = {r.doc_id: r.passage for r in rows}
+    assert all(names[2 * i] == names[2 * i + 1] for i in range(300)) and len(set(names.values())) == 300
+    assert sum(r.keep for r in rows) == 300
+
+
 def test_empty_table(spark):
     assert find_repeated_passages(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
