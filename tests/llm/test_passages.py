@@ -52,5 +52,17 @@ def test_short_and_changed_passages(spark):
     assert sum(r.keep for r in rows) == 300
 
 
+def test_family_with_an_unlike_first_member(spark):
+    rng = random.Random(4)
+    text = lambda n: [f"w{rng.randint(0, 10**6)}" for _ in range(n)]
+    docs = []
+    for i in range(100):
+        half, rest = text(20), text(20)
+        docs += [(3 * i, " ".join(half + text(20))), (3 * i + 1, " ".join(half + rest)), (3 * i + 2, " ".join(half + rest))]
+    rows = find_repeated_passages(spark, spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)).collect()
+    found = {(r.doc_id % 3, r.start, r.stop, r.keep) for r in rows}
+    assert found == {(0, 0, 20, True), (1, 0, 20, False), (1, 20, 40, True), (2, 0, 40, False)} and len(rows) == 400
+
+
 def test_empty_table(spark):
     assert find_repeated_passages(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
