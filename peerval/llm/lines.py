@@ -1,8 +1,9 @@
 """Remove lines that repeat, also with small changes, from Spark's own functions.
 
 A line's signature is the few least hashes of its character shingles.  Lines
-that share two of them are compared exactly, similar ones form classes, and
-each class keeps its first line.
+that share two of them are compared exactly with the first such line, and those
+that it leaves apart with each other.  Similar lines form classes, and each
+class keeps its first line.
 """
 
 from __future__ import annotations
@@ -19,10 +20,20 @@ LEAST = 4
 SLOTS = 1 << 20
 
 
-def signature(line: Column) -> Column:
-    """The ``LEAST`` least hashes of the nine-character shingles that start at words, sorted."""
-    shingles = F.regexp_extract_all(line, F.lit(r"(?<!\S)(?=(\S.{0,8}))"), F.lit(1))
-    return F.slice(F.array_sort(F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x)))), 1, LEAST)
+def word_shingles(line: Column) -> Column:
+    """Hashes of the nine-character shingles that start at words."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(r"(?<!\S)(?=(\S.{0,8}))"), F.lit(1)), lambda x: F.xxhash64(x)))
+
+
+def signature(shingles: Column) -> Column:
+    """The ``LEAST`` least hashes, sorted."""
+    return F.slice(F.array_sort(shingles), 1, LEAST)
+
+
+def _keys(least: Column) -> Column:
+    """A key for each two hashes of a signature, or for its only one."""
+    marks = [F.get(least, F.lit(i)) for i in range(LEAST)]
+    return F.array(*(F.when(b.isNotNull(), F.xxhash64(a, b)) for a, b in combinations(marks, 2)), F.when(marks[1].isNull(), F.xxhash64(marks[0])))
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -47,6 +58,36 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return lines.withColumn("line", F.trim("line")).where(F.char_length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
 
 
+def _similar(pairs: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
+    """The pairs (a, b) of lines that are similar."""
+    both = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b")
+    return both.where(_share_words(F.col("x"), F.col("y"))).where(similarity(F.col("x"), F.col("y")) >= at_least).select("a", "b")
+
+
+def _pairs_left(spark: SparkSession, pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs among lines that met the same first line, where it did not link them.
+
+    Such lines often share a common phrase only, so they meet by their rare
+    shingles: lines that share three fifths of their shingles have one in
+    common among the rarest two fifths and one more.
+    """
+    part = lambda c: classes.select(F.col("node").alias(c), F.col("component").alias(f"part_{c}"))
+    met = pairs.join(part("a"), "a", "left").join(part("b"), "b", "left").select("a", "b", F.coalesce("part_a", "a").alias("main"), F.coalesce("part_b", "b").alias("part"))
+    met = materialize(met, spark, "met-lines")
+    unlinked = met.where("main <> part").select("a").distinct()
+    lines = met.join(unlinked, "a", "left_semi").groupBy("b", "part").agg(F.max(F.col("main") != F.col("part")).alias("alone")).withColumnRenamed("b", "line_id")
+    shingles = word_shingles(F.col("line"))
+    held = materialize(lines.join(texts, "line_id").select("line_id", "part", "alone", F.explode(shingles).alias("shingle")), spark, "line-shingles")
+    counts = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    # Shingles that no other line has sort first, so their number is enough.
+    sizes = held.groupBy("line_id").agg(F.count("*").alias("size"))
+    ranked = held.join(counts, "shingle").groupBy("line_id", "part", "alone").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common")).join(sizes, "line_id")
+    rare = F.expr("slice(common, 1, greatest(0, size - cast(ceil(0.6 * size) as int) + 1 - (size - size(common))))")
+    rare = materialize(ranked.select("line_id", "part", "alone", F.explode(rare["shingle"]).alias("shingle")), spark, "rare-shingles")
+    across = rare.where("alone").alias("x").join(rare.alias("y"), "shingle").where("x.part <> y.part")
+    return materialize(across.select(F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b")).distinct(), spark, "line-pairs-left")
+
+
 def dedup_lines(spark: SparkSession, docs: DataFrame, at_least: float = 0.8, min_chars: int = 25) -> DataFrame:
     """``docs`` with each class of similar lines kept once, and ``n_removed``, the number of lines taken out.
 
@@ -59,11 +100,11 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, at_least: float = 0.8, min
     lines.  Lines are told apart by 64-bit hashes.
     """
     lines = _lines(docs, min_chars)
-    least = signature(F.col("line"))
+    words = word_shingles(F.col("line"))
+    least = signature(words)
     places = materialize(lines.select("line_doc", "line_text", "at", "line_id", least.alias("least")), spark, "lines")
-    marks = [F.get("least", F.lit(i)) for i in range(LEAST)]
-    keys = F.array(*(F.when(b.isNotNull(), F.xxhash64(a, b)) for a, b in combinations(marks, 2)), F.when(marks[1].isNull(), F.xxhash64(marks[0])))
-    bands = places.select("line_id", F.explode(keys).alias("band")).where("band is not null")
+    keys = _keys(F.col("least"))
+    bands = places.where("least is not null").select("line_id", F.explode(keys).alias("band")).where("band is not null")
     shared = bands.groupBy("band").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last")).where("first < last").select("band", "first")
     pairs = bands.join(shared, "band").where("line_id <> first").select(F.col("first").alias("a"), F.col("line_id").alias("b")).distinct()
     pairs = materialize(pairs, spark, "line-pairs")
@@ -73,8 +114,9 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, at_least: float = 0.8, min
     slot = F.col("line_id").bitwiseAND(F.lit(SLOTS - 1)).alias("slot")
     texts = lines.select("line_id", "line", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
     texts = materialize(texts.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line")), spark, "pair-texts")
-    both = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b")
-    classes = connected_components(spark, both.where(_share_words(F.col("x"), F.col("y"))).where(similarity(F.col("x"), F.col("y")) >= at_least).select("a", "b"))
+    classes = connected_components(spark, _similar(pairs, texts, at_least))
+    found = _similar(_pairs_left(spark, pairs, texts, classes), texts, at_least)
+    classes = connected_components(spark, classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
 
     classed = places.join(classes.withColumnRenamed("node", "line_id"), "line_id", "left").select("line_doc", "line_text", "at", F.coalesce("component", "line_id").alias("class"))
     place = F.struct("line_doc", "line_text", "at")

@@ -30,5 +30,20 @@ def test_repeated_and_changed_lines(spark):
         assert r.text == expected[r.doc_id] and r.n_chars == len(r.text or "") and r.at == "clash"
 
 
+def _left(spark, lines):
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return {r.doc_id for r in dedup_lines(spark, frame).where("n_removed = 0").collect()}
+
+
+def test_near_copies_around_a_common_phrase(spark):
+    rng = random.Random(3)
+    text = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+    phrase, lines = text(14), []
+    for _ in range(150):
+        own = text(8)
+        lines += [" ".join(phrase + own), " ".join(phrase + own[:7] + text(1))]
+    assert _left(spark, lines) == set(range(0, 300, 2))
+
+
 def test_empty_table(spark):
     assert dedup_lines(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
