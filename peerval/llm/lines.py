@@ -20,11 +20,21 @@ LEAST = 4
 SLOTS = 1 << 20
 
 
+def _few_words(line: Column, words: Column) -> Column:
+    """Whether a line has few blanks for its length, like Chinese text, addresses or encoded data."""
+    return F.char_length(line) > 12 * words
+
+
 def word_shingles(line: Column) -> Column:
     """Hashes of the nine-character shingles that start at words."""
     return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(r"(?<!\S)(?=(\S.{0,8}))"), F.lit(1)), lambda x: F.xxhash64(x)))
 
 
+def all_shingles(line: Column) -> Column:
+    """Hashes of all nine-character shingles."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit("(?=(.{9}))"), F.lit(1)), lambda x: F.xxhash64(x)))
+
+
 def signature(shingles: Column) -> Column:
     """The ``LEAST`` least hashes, sorted."""
     return F.slice(F.array_sort(shingles), 1, LEAST)
@@ -49,7 +59,7 @@ def _share_words(a: Column, b: Column) -> Column:
     """A cheap first test: similar lines of several words have many of them in common."""
     x, y = F.split(a, " "), F.split(b, " ")
     most = F.greatest(F.size(F.array_distinct(x)), F.size(F.array_distinct(y)))
-    return (most < 5) | (F.size(F.array_intersect(x, y)) >= 0.4 * most)
+    return (most < 5) | _few_words(a, most) | (F.size(F.array_intersect(x, y)) >= 0.4 * most)
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -76,7 +86,8 @@ def _pairs_left(spark: SparkSession, pairs: DataFrame, texts: DataFrame, classes
     met = materialize(met, spark, "met-lines")
     unlinked = met.where("main <> part").select("a").distinct()
     lines = met.join(unlinked, "a", "left_semi").groupBy("b", "part").agg(F.max(F.col("main") != F.col("part")).alias("alone")).withColumnRenamed("b", "line_id")
-    shingles = word_shingles(F.col("line"))
+    words = word_shingles(F.col("line"))
+    shingles = F.when(_few_words(F.col("line"), F.size(words)), all_shingles(F.col("line"))).otherwise(words)
     held = materialize(lines.join(texts, "line_id").select("line_id", "part", "alone", F.explode(shingles).alias("shingle")), spark, "line-shingles")
     counts = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     # Shingles that no other line has sort first, so their number is enough.
@@ -102,8 +113,9 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, at_least: float = 0.8, min
     lines = _lines(docs, min_chars)
     words = word_shingles(F.col("line"))
     least = signature(words)
-    places = materialize(lines.select("line_doc", "line_text", "at", "line_id", least.alias("least")), spark, "lines")
-    keys = _keys(F.col("least"))
+    more = F.when(_few_words(F.col("line"), F.size(F.split("line", " "))), signature(all_shingles(F.col("line"))))
+    places = materialize(lines.select("line_doc", "line_text", "at", "line_id", least.alias("least"), more.alias("more")), spark, "lines")
+    keys = F.when(F.col("more").isNull(), _keys(F.col("least"))).otherwise(F.concat(_keys(F.col("least")), _keys(F.col("more"))))
     bands = places.where("least is not null").select("line_id", F.explode(keys).alias("band")).where("band is not null")
     shared = bands.groupBy("band").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last")).where("first < last").select("band", "first")
     pairs = bands.join(shared, "band").where("line_id <> first").select(F.col("first").alias("a"), F.col("line_id").alias("b")).distinct()

@@ -45,5 +45,14 @@ def test_near_copies_around_a_common_phrase(spark):
     assert _left(spark, lines) == set(range(0, 300, 2))
 
 
+def test_near_copies_without_blanks(spark):
+    rng = random.Random(2)
+    lines = []
+    for _ in range(40):
+        own = [chr(rng.randint(0x4E00, 0x9000)) for _ in range(120)]
+        lines += ["".join(own), "".join(["x", *own[1:]])]
+    assert _left(spark, lines) == set(range(0, 80, 2))
+
+
 def test_empty_table(spark):
     assert dedup_lines(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
