@@ -62,10 +62,10 @@ def _share_words(a: Column, b: Column) -> Column:
     return (most < 5) | _few_words(a, most) | (F.size(F.array_intersect(x, y)) >= 0.4 * most)
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(key columns, at, line, line_id) of the lines long enough to be compared."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """(key columns, at, line, line_id) of the lines that are not blank."""
     lines = docs.select(F.col("doc_id").alias("line_doc"), F.xxhash64("text").alias("line_text"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return lines.withColumn("line", F.trim("line")).where(F.char_length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
+    return lines.withColumn("line", F.trim("line")).where("line <> ''").withColumn("line_id", F.xxhash64("line"))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
@@ -102,18 +102,19 @@ def _pairs_left(spark: SparkSession, pairs: DataFrame, texts: DataFrame, classes
 def dedup_lines(spark: SparkSession, docs: DataFrame, at_least: float = 0.8, min_chars: int = 25) -> DataFrame:
     """``docs`` with each class of similar lines kept once, and ``n_removed``, the number of lines taken out.
 
-    Lines of at least ``min_chars`` characters are compared without outer
-    blanks; shorter ones always stay.  Lines are similar if their
+    Lines are compared without outer blanks; blank lines always stay.  Lines
+    under ``min_chars`` characters are similar only if equal, others if their
     five-character shingles have a Jaccard similarity of ``at_least``, and
     similarity connects them into classes.  The first line of a class by
     doc_id and place stays.  n_chars, where ``docs`` has it, follows the new
     text.  Null and empty texts stay as they are; equal rows lose the same
     lines.  Lines are told apart by 64-bit hashes.
     """
-    lines = _lines(docs, min_chars)
+    lines = _lines(docs)
     words = word_shingles(F.col("line"))
-    least = signature(words)
-    more = F.when(_few_words(F.col("line"), F.size(F.split("line", " "))), signature(all_shingles(F.col("line"))))
+    long = F.char_length("line") >= min_chars
+    least = F.when(long, signature(words))
+    more = F.when(long & _few_words(F.col("line"), F.size(F.split("line", " "))), signature(all_shingles(F.col("line"))))
     places = materialize(lines.select("line_doc", "line_text", "at", "line_id", least.alias("least"), more.alias("more")), spark, "lines")
     keys = F.when(F.col("more").isNull(), _keys(F.col("least"))).otherwise(F.concat(_keys(F.col("least")), _keys(F.col("more"))))
     bands = places.where("least is not null").select("line_id", F.explode(keys).alias("band")).where("band is not null")

@@ -19,9 +19,9 @@ def test_repeated_and_changed_lines(spark):
             words = repeated.split()
             repeated = " ".join(words[:7] + ["zz"] + words[8:])
         docs.append((i, "\n".join([own[0], f" {repeated} ", own[1]]), 7))
-        expected[i] = "\n".join([own[0], f" {repeated} ", own[1]] if i < 6 else own)
+        expected[i] = "\n".join([own[0], f" {repeated} "] if i < 6 else own[:1])
     docs += [(50, None, 0), (51, "", 0), (None, "short\nshort", 0)]
-    expected |= {50: None, 51: "", None: "short\nshort"}
+    expected |= {50: None, 51: "", None: "short"}
     frame = spark.createDataFrame(docs, "doc_id long, text string, n_chars long").withColumn("removed", F.lit("clash")).drop("removed").withColumn("at", F.lit("clash"))
     out = dedup_lines(spark, frame)
     rows = out.collect()
