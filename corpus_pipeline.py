@@ -42,8 +42,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with the number of words that a mix of sources, weighted 1, 2, 3 in turn, takes."""
-    return mixing.mix_documents(spark, docs, F.array("source"))
+    """Documents of which a mix of sources, weighted 1, 2, 3 in turn, takes words, with their number.
+
+    Documents without words stay.
+    """
+    return mixing.mix_documents(spark, docs, F.array("source")).where("taken > 0 or n_words = 0")
 
 
 STAGES = [

@@ -25,3 +25,10 @@ def test_stages(spark):
     assert {i for i, _ in clean} | {None} <= ids
     assert not ids & {i for i, _ in copies + leaks + junk}
     assert {"text", "size", "target", "taken"} <= set(out.columns)
+
+
+def test_mix_drops_what_it_does_not_take(spark):
+    docs = [(i, f"word{i} " * 50, f"s{i % 3}") for i in range(300)] + [(900, None, "s0")]
+    out = corpus_pipeline.mix_sources(spark, spark.createDataFrame(docs, "doc_id long, text string, source string"), "").collect()
+    assert 900 in {r.doc_id for r in out} and len(out) < len(docs)
+    assert all(r.taken > 0 for r in out if r.doc_id != 900)
