@@ -20,11 +20,23 @@ def test_stages(spark):
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(i, int(i < 500)) for i, *_ in rows if i is not None], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+        assert docs.columns == columns
+    kept = {r.doc_id for r in docs.collect()}
+    assert {i for i, _ in clean} | {None} <= kept
+    assert not kept & {i for i, _ in copies + leaks + junk}
+
     out = corpus_pipeline.run(spark, folder)
-    ids = {r.doc_id for r in out.collect()}
-    assert {i for i, _ in clean} | {None} <= ids
-    assert not ids & {i for i, _ in copies + leaks + junk}
+    mixed = out.collect()
+    assert {r.doc_id for r in mixed} <= kept
     assert {"text", "size", "target", "taken"} <= set(out.columns)
+    # The mix takes each source's words up to its target and drops only what it takes nothing from.
+    for source in ("s0", "s1", "s2"):
+        rows = [r for r in mixed if r.source == source]
+        assert abs(sum(r.taken for r in rows) - rows[0].target) <= 0.01 * rows[0].target + 1
 
 
 def test_mix_drops_what_it_does_not_take(spark):
