@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Documents without words stay.
     """
-    return mixing.mix_documents(spark, docs, F.array("source")).where("taken > 0 or n_words = 0")
+    return mixing.mix_documents(spark, docs, F.array("source")).where("taken > 0 or size = 0")
 
 
 STAGES = [
