@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerval.llm import decontaminate, fingerprints, hidden_markov, jaccard, lines, mixing, passages, personal_data, quality, warc
-from peerval.session import work_path
+from peerval.llm import decontaminate, fingerprints, hidden_markov, jaccard, lines, mixing, passages, personal_data, quality, url_filter, warc
+from peerval.session import materialize, work_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,12 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes from each document."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
     return mixing.mix_documents(spark, docs, F.array("source")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host, path, the rule that fits its url, and whether the page is wanted."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    rules = {"com/": True, "example.com/en/": False, "www.example.com/en/": True, "net/es/": False, "net/fr/": False}
+    judged = materialize(url_filter.judge_urls(spark, pages, rules), spark, "judged-urls")
+    verdict = F.when(F.col("allowed"), "allow").otherwise("block").alias("verdict")
+    return pages.select("page_id", F.coalesce("url", F.lit("")).alias("url")).join(judged, "url").select("page_id", "host", "path", "rule", verdict)
