@@ -43,6 +43,18 @@ def previous_quarter_end_of(day: dt.date) -> dt.date:
     return dt.date(day.year, first_month, 1) - dt.timedelta(days=1)
 
 
+def quarter_ends(since: Column, until: Column) -> Column:
+    """Array of the quarter ends of the quarters holding ``since`` to ``until``; null when none."""
+    start, stop = F.trunc(since, "quarter"), F.trunc(until, "quarter")
+    months = F.sequence(start, stop, F.expr("interval 3 months"))
+    return F.when(start <= stop, F.transform(months, lambda m: quarter_end(m)))
+
+
+def valuation_quarter(as_of: dt.date | Column) -> Column:
+    """Last quarter end strictly before ``as_of``, one date or a column of dates."""
+    return previous_quarter_end(F.lit(as_of) if isinstance(as_of, dt.date) else as_of)
+
+
 def period_end(d: Column | str, period: str) -> Column:
     """Period-end label of ``d`` for ``period`` in {'quarterly', 'q', 'monthly', 'm'}."""
     return month_end(d) if period_months(period) == 1 else quarter_end(d)

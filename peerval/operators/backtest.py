@@ -91,8 +91,8 @@ def all_peer_signals(signals: DataFrame, weighted: DataFrame) -> DataFrame:
     return signals.unionByName(weighted)
 
 
-def backtest_hit_rates(returns_scored: DataFrame, peer_scored: DataFrame) -> DataFrame:
-    """How often peer signals and return signals agreed, per pair, window and horizon."""
+def signal_matches(returns_scored: DataFrame, peer_scored: DataFrame) -> DataFrame:
+    """Peer signals ``p`` beside the return signals ``r`` of the same target, horizon and date."""
     r = returns_scored.filter(F.col("signal").isNotNull()).select(
         "group_id", F.col("ticker").alias("target"), "return_window", "horizon", "report_date",
         F.col("signal").alias("r"),
@@ -100,8 +100,12 @@ def backtest_hit_rates(returns_scored: DataFrame, peer_scored: DataFrame) -> Dat
     p = peer_scored.filter(F.col("signal").isNotNull()).select(
         *PAIR, "horizon", "report_date", F.col("signal").alias("p")
     )
-    matched = p.join(r, ["group_id", "target", "horizon", "report_date"])
-    agg = matched.groupBy(*PAIR, "return_window", "horizon").agg(
+    return p.join(r, ["group_id", "target", "horizon", "report_date"])
+
+
+def backtest_hit_rates(returns_scored: DataFrame, peer_scored: DataFrame) -> DataFrame:
+    """How often peer signals and return signals agreed, per pair, window and horizon."""
+    agg = signal_matches(returns_scored, peer_scored).groupBy(*PAIR, "return_window", "horizon").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if((F.col("p") == 1) & (F.col("r") == 1)).alias("under"),
         F.count_if((F.col("p") == -1) & (F.col("r") == -1)).alias("over"),
@@ -109,10 +113,14 @@ def backtest_hit_rates(returns_scored: DataFrame, peer_scored: DataFrame) -> Dat
     return agg.withColumn("hit_rate", (F.col("under") + F.col("over")) / F.col("n"))
 
 
+def peer_kind() -> F.Column:
+    """Whether a row is about one peer or all of them, weighted."""
+    return F.when(F.col("peer") == WEIGHTED_PEERS, F.lit("weighted")).otherwise(F.lit("single"))
+
+
 def hit_rate_by_horizon(rates: DataFrame) -> DataFrame:
     """Market-wide hit rate per return window, horizon and peer kind."""
-    kind = F.when(F.col("peer") == WEIGHTED_PEERS, F.lit("weighted")).otherwise(F.lit("single"))
-    agg = rates.withColumn("kind", kind).groupBy("return_window", "horizon", "kind").agg(
+    agg = rates.withColumn("kind", peer_kind()).groupBy("return_window", "horizon", "kind").agg(
         F.count(F.lit(1)).alias("combinations"),
         F.sum("n").alias("n"),
         F.sum("under").alias("under"),

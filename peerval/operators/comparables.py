@@ -27,7 +27,7 @@ from peerval.constants import (
     YEAR_HORIZONS,
 )
 from peerval.functions import safe_div
-from peerval.functions.dates import previous_quarter_end_of
+from peerval.functions.dates import valuation_quarter
 from peerval.operators.bases import unpivot_horizons
 
 PAIR = ["group_id", "target", "peer"]
@@ -95,12 +95,7 @@ def outlier_flags(k: DataFrame) -> DataFrame:
     return stats.select(*PAIR, "basis", "report_date", "k", z.alias("z"), kept.alias("kept"))
 
 
-def horizon_start(end: dt.date, years: int) -> dt.date:
-    """``end`` minus ``years`` years; quarter-end days exist in every year."""
-    return end.replace(year=end.year - years)
-
-
-def peer_factors(flags: DataFrame, pairs: DataFrame, as_of: dt.date) -> DataFrame:
+def peer_factors(flags: DataFrame, pairs: DataFrame, as_of: dt.date | F.Column) -> DataFrame:
     """Mean surviving K per pair, basis and horizon, with the peer's weight.
 
     '00 year' is K on the latest surviving date; 'nn year' averages
@@ -108,12 +103,12 @@ def peer_factors(flags: DataFrame, pairs: DataFrame, as_of: dt.date) -> DataFram
     before ``as_of`` (a date range, unlike the row counts of mean P/Es);
     'max year' averages all survivors.  Every pair gets all 24 rows.
     """
-    end = previous_quarter_end_of(as_of)
+    end = valuation_quarter(as_of)
     survivors = flags.filter(F.col("kept"))
     date = F.col("report_date")
     aggs = [F.max_by("k", "report_date").alias("f_latest")]
     for n in range(1, len(YEAR_HORIZONS) + 1):
-        in_range = (date > F.lit(horizon_start(end, n))) & (date <= F.lit(end))
+        in_range = (date > F.add_months(end, -12 * n)) & (date <= end)
         aggs.append(F.avg(F.when(in_range, F.col("k"))).alias(f"f_{n}"))
     aggs.append(F.avg("k").alias("f_max"))
     per_pair = survivors.groupBy(*PAIR, "basis").agg(*aggs)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from peerval.constants import FORECAST_REVENUE_UNIT
 from peerval.functions import next_quarter_end
-from peerval.functions.dates import previous_quarter_end_of
+from peerval.functions.dates import valuation_quarter
 from peerval.operators.statements import trailing_sum
 
 SERIES_KEY = ["group_id", "ticker"]
@@ -78,10 +78,10 @@ def extended_forecasts(coverage: DataFrame, forecasts: DataFrame, bases: DataFra
     ).filter(F.col("_pos") > 3).drop("_pos")
 
 
-def valuation_quarters(extended: DataFrame, targets: DataFrame, as_of: dt.date) -> DataFrame:
+def valuation_quarters(extended: DataFrame, targets: DataFrame, as_of: dt.date | F.Column) -> DataFrame:
     """Per group with a target: its extended forecast dates plus the current valuation quarter."""
     groups = targets.select("group_id").distinct()
-    current = groups.select("group_id", F.lit(previous_quarter_end_of(as_of)).alias("quarter"))
+    current = groups.select("group_id", valuation_quarter(as_of).alias("quarter"))
     dated = extended.select("group_id", F.col("report_date").alias("quarter")).join(
         groups, "group_id", "left_semi"
     )

@@ -27,35 +27,37 @@ def close_problem(close: F.Column) -> F.Column:
     )
 
 
-def ingest_daily_prices(prices: DataFrame) -> DataFrame:
+def ingest_daily_prices(prices: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One current row per (ticker, price_date) from every delivered row.
 
     Unusable closes (null, NaN, not positive) never win.  Among usable rows
     the latest ``loaded_at`` wins, ties going to the larger ``load_id``.
     ``revisions`` counts the key's other distinct usable deliveries; rows of
     one load and key are exact copies, so a delivery is a distinct load_id.
+    ``also`` names further columns to take from the winning row.
 
     Both aggregations run on one hash partitioning by (ticker, price_date),
     so the table is shuffled once.
     """
     usable = prices.filter(close_problem(F.col("close")).isNull())
     deliveries = (
-        usable.select(*PRICE_KEY, "load_id", "loaded_at", "close", "dividend")
+        usable.select(*PRICE_KEY, "load_id", "loaded_at", "close", "dividend", *also)
         .repartition(*PRICE_KEY)
         .groupBy(*PRICE_KEY, "load_id")
         .agg(
             F.max("loaded_at").alias("loaded_at"),
             F.max("close").alias("close"),
             F.max("dividend").alias("dividend"),
+            *(F.max(c).alias(c) for c in also),
         )
     )
     winner = F.max_by(
-        F.struct("close", "dividend", "load_id"), F.struct("loaded_at", "load_id")
+        F.struct("close", "dividend", "load_id", *also), F.struct("loaded_at", "load_id")
     )
     return (
         deliveries.groupBy(*PRICE_KEY)
         .agg(winner.alias("w"), (F.count(F.lit(1)) - 1).cast("int").alias("revisions"))
-        .select(*PRICE_KEY, "w.close", "w.dividend", "w.load_id", "revisions")
+        .select(*PRICE_KEY, "w.close", "w.dividend", "w.load_id", "revisions", *(f"w.{c}" for c in also))
     )
 
 
@@ -65,15 +67,13 @@ def quarantined_prices(prices: DataFrame) -> DataFrame:
     return prices.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
-def ingest_income_statements(statements: DataFrame) -> DataFrame:
-    """One current statement per (ticker, family, report_date).
+def statement_versions(statements: DataFrame) -> DataFrame:
+    """One row per version (restated_date) of each statement of the three known families.
 
-    Only the three known families are read; the latest ``restated_date``
-    wins, and ``restatements`` counts the key's earlier versions (rows of one
-    version are exact copies).  ``eps`` is net income per diluted share.
+    Rows of one version are exact copies.
     """
     known = statements.filter(F.col("family").isin(*FAMILIES))
-    versions = (
+    return (
         known.select(*STATEMENT_KEY, "restated_date", "revenue", "net_income", "shares_diluted")
         .repartition(*STATEMENT_KEY)
         .groupBy(*STATEMENT_KEY, "restated_date")
@@ -83,8 +83,21 @@ def ingest_income_statements(statements: DataFrame) -> DataFrame:
             F.max("shares_diluted").alias("shares_diluted"),
         )
     )
+
+
+def statement_eps(prefix: str = "") -> F.Column:
+    """Net income per diluted share; null without shares."""
+    return safe_div(f"{prefix}net_income", f"{prefix}shares_diluted")
+
+
+def ingest_income_statements(statements: DataFrame) -> DataFrame:
+    """One current statement per (ticker, family, report_date).
+
+    Only the three known families are read; the latest ``restated_date``
+    wins, and ``restatements`` counts the key's earlier versions.
+    """
     winner = F.max_by(F.struct("revenue", "net_income", "shares_diluted"), "restated_date")
-    current = versions.groupBy(*STATEMENT_KEY).agg(
+    current = statement_versions(statements).groupBy(*STATEMENT_KEY).agg(
         winner.alias("w"), (F.count(F.lit(1)) - 1).cast("int").alias("restatements")
     )
     return current.select(
@@ -92,7 +105,7 @@ def ingest_income_statements(statements: DataFrame) -> DataFrame:
         "w.revenue",
         "w.net_income",
         "w.shares_diluted",
-        safe_div("w.net_income", "w.shares_diluted").alias("eps"),
+        statement_eps("w.").alias("eps"),
         "restatements",
     )
 

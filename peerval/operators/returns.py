@@ -1,4 +1,4 @@
-"""Forward annualised returns with dividends from every bases quarter."""
+"""Returns with dividends: forward from every bases quarter, and day by day."""
 
 from __future__ import annotations
 
@@ -66,3 +66,26 @@ def forward_returns(bases: DataFrame, targets: DataFrame) -> DataFrame:
     return wide.select(*SERIES_KEY, "report_date", F.inline(cells)).select(
         *SERIES_KEY, "return_window", "report_date", "aroi"
     )
+
+
+def total_return_index(prices: DataFrame) -> DataFrame:
+    """Worth of one unit put into each share on its first day, dividends reinvested.
+
+    ``prices`` are current rows with shares_outstanding.  A jump in the number
+    of shares counts as a split if it is by a quarter up or a fifth down at
+    least and the price moves against it, to within a tenth; so new shares
+    issued without a matching price drop are none.  A ticker has one row a
+    day at most, so its series stays small enough for one window.
+    """
+    w = Window.partitionBy("ticker").orderBy("price_date")
+    known = lambda c: F.when(~F.isnan(c) & (c > 0), c)
+    shares, before = F.col("shares_outstanding"), F.lag("close").over(w)
+    ratio = known(shares) / F.lag(known(shares)).over(w)
+    jump = (ratio >= 1.25) | (ratio <= 0.8)
+    rows = prices.select("ticker", "price_date", "close", "dividend", before.alias("_before"), ratio.alias("_ratio"), jump.alias("_jump"))
+    matched = F.abs(F.col("close") * F.col("_ratio") - F.col("_before")) <= 0.1 * F.col("_before")
+    split = F.when(F.col("_jump") & matched, F.col("_ratio")).otherwise(F.lit(1.0))
+    growth = F.col("split") * (F.col("close") + F.coalesce("dividend", F.lit(0.0))) / F.col("_before")
+    return rows.withColumn("split", split).withColumn("_growth", F.coalesce(growth, F.lit(1.0))).select(
+        "ticker", "price_date", "close", "split", F.product("_growth").over(w).alias("total_return")
+    )

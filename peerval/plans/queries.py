@@ -15,17 +15,23 @@ from pyspark.sql import functions as F
 from peerval.constants import DEFAULT_AS_OF
 from peerval.operators import (
     audits,
+    backtest,
     catalog,
     estimates,
+    evidence,
     forecasts,
     ingest,
     lookups,
+    outcomes,
     published,
     resample,
+    returns,
     roster,
     statements,
+    suggestions,
 )
 from peerval.plans import publish
+from peerval.plans.history import ValuationHistory
 from peerval.plans.valuation import Valuation
 from peerval.session import work_path
 from peerval.sources import export
@@ -459,3 +465,42 @@ def publish_valuation(
 ) -> DataFrame:
     """Write every result table of one date; table_name, group_id, rows."""
     return publish.publish_valuation(spark, root, out_dir or work_path(spark, "published"), as_of)
+
+
+def fair_value_history(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Fair values of each target at every past quarter end, from what was known by then."""
+    return ValuationHistory(spark, root, as_of).fair_value_history
+
+
+def fair_value_backtest(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Later returns of targets priced below and above their past fair values."""
+    return ValuationHistory(spark, root, as_of).fair_value_backtest
+
+
+def value_portfolio(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per group, horizon and quarter end, the worth of holding cheap targets and of holding all."""
+    v = ValuationHistory(spark, root, as_of)
+    return outcomes.value_portfolio(v.fair_value_history, v.member_prices, as_of)
+
+
+def total_return_index(spark: SparkSession, root: str) -> DataFrame:
+    """ticker, price_date, close, split, total_return: each share's worth with dividends reinvested."""
+    return returns.total_return_index(ingest.ingest_daily_prices(Tables(spark, root).daily_prices, ("shares_outstanding",)))
+
+
+def return_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Line of each target's later returns on its P/E relative to each peer."""
+    v = _v(spark, root)
+    return evidence.return_regression(v.outlier_flags, v.forward_returns)
+
+
+def hit_rate_confidence(spark: SparkSession, root: str, seed: int = 1) -> DataFrame:
+    """Market-wide hit rates with the middle 95% of their resampled values."""
+    v = _v(spark, root)
+    return evidence.hit_rate_confidence(backtest.signal_matches(v.return_signals, v.all_peer_signals), seed)
+
+
+def roster_ticker_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Listed tickers that the roster's unknown ones may stand for."""
+    v = _v(spark, root)
+    return suggestions.roster_ticker_suggestions(v.admission, v.tables.companies, v.tables.roster)

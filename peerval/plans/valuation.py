@@ -70,6 +70,16 @@ class Valuation:
     def breaking(self) -> DataFrame:
         return ingest.current_breaking_reports(self.tables.breaking_reports)
 
+    @cached_property
+    def member_prices(self) -> DataFrame:
+        """Current prices of the tickers that a roster names; the others are dropped before the shuffle."""
+        tickers = self.tables.roster.select("ticker").distinct()
+        return ingest.ingest_daily_prices(self.tables.daily_prices.join(tickers, "ticker", "left_semi"))
+
+    @cached_property
+    def member_means(self) -> DataFrame:
+        return self._keep(resample.resample_mean(self.member_prices, "quarterly"), "member_means")
+
     @cached_property
     def quarter_means(self) -> DataFrame:
         return self._keep(resample.resample_mean(self.prices, "quarterly"), "quarter_means")
@@ -117,7 +127,7 @@ class Valuation:
             roster.admitted_members(self.admission),
             self.tables.peer_groups,
             self.routed,
-            self.quarter_means,
+            self.member_means,
             self.breaking,
         )
         return self._keep(df, "bases")
@@ -164,14 +174,18 @@ class Valuation:
         )
 
     # Forecasts and fair value ------------------------------------------
+    @cached_property
+    def forecasts(self) -> DataFrame:
+        return self.tables.forecasts
+
     @cached_property
     def forecast_coverage(self) -> DataFrame:
-        return forecasts.forecast_coverage(self.tables.forecasts, self.bases)
+        return forecasts.forecast_coverage(self.forecasts, self.bases)
 
     @cached_property
     def extended_forecasts(self) -> DataFrame:
         return forecasts.extended_forecasts(
-            self.forecast_coverage, self.tables.forecasts, self.bases
+            self.forecast_coverage, self.forecasts, self.bases
         )
 
     @cached_property
@@ -187,7 +201,7 @@ class Valuation:
 
     @cached_property
     def fair_value_upside(self) -> DataFrame:
-        return valuation.fair_value_upside(self.targets, self.fair_value, self.prices, self.as_of)
+        return valuation.fair_value_upside(self.targets, self.fair_value, self.member_prices, self.as_of)
 
     @cached_property
     def valuation_report(self) -> DataFrame:
