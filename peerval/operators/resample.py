@@ -48,16 +48,18 @@ def resample_mean(
     key: tuple[str, ...] = ("ticker",),
     date_col: str = "price_date",
     label: str | None = None,
+    totals: tuple[str, ...] = (),
 ) -> DataFrame:
     """Mean of each measure per key and calendar period, nulls skipped.
 
-    A quarter with two dividend payments gets their mean, not their sum.
+    A quarter with two dividend payments gets their mean, not their sum,
+    unless ``totals`` names the measure.
     ``period`` is 'quarterly', 'q', 'monthly' or 'm' in any case.
     """
     months = period_months(period)
     label = label or ("quarter_end" if months == 3 else "month_end")
     buckets = daily.groupBy(*key, period_end(date_col, period).alias(label)).agg(
-        *[F.avg(m).alias(m) for m in measures]
+        *[(F.sum(m) if m in totals else F.avg(m)).alias(m) for m in measures]
     )
     return fill_empty_periods(buckets, list(key), label, months, list(measures))
 

@@ -53,6 +53,17 @@ def publish_valuation(spark: SparkSession, root: str, out: str, as_of: dt.date)
     return reduce(DataFrame.unionByName, counts)
 
 
+def write_table(spark: SparkSession, out: str, name: str, rows: DataFrame, set_aside: DataFrame | None = None) -> DataFrame:
+    """Write ``rows`` to ``{out}/{name}`` and ``set_aside`` to ``{out}/{name}_set_aside``; the written rows.
+
+    Neither folder may exist yet, so no run replaces another's tables.
+    """
+    if set_aside is not None:
+        set_aside.write.mode("errorifexists").parquet(f"{out}/{name}_set_aside")
+    rows.write.mode("errorifexists").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/{name}")
+
+
 def read_published(spark: SparkSession, out: str, as_of: dt.date, table: str) -> DataFrame:
     """A result table of the latest finished run for ``as_of``."""
     folder = f"{out}/as_of={as_of.isoformat()}"

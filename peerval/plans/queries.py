@@ -30,7 +30,7 @@ from peerval.operators import (
     statements,
     suggestions,
 )
-from peerval.plans import publish
+from peerval.plans import publish, refresh
 from peerval.plans.history import ValuationHistory
 from peerval.plans.valuation import Valuation
 from peerval.session import work_path
@@ -42,10 +42,21 @@ def _v(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> Valuat
     return Valuation(spark, root, as_of)
 
 
+def _write(
+    spark: SparkSession, out_dir: str | None, name: str, rows: DataFrame, set_aside: DataFrame | None = None
+) -> DataFrame:
+    """Write a job's table, by default to a new folder under the session's checkpoint folder."""
+    return publish.write_table(spark, out_dir or work_path(spark, name), name, rows, set_aside)
+
+
 # Ingest ---------------------------------------------------------------------
-def ingest_daily_prices(spark: SparkSession, root: str) -> DataFrame:
-    """ticker, price_date, close, dividend, load_id, revisions: current prices."""
-    return _v(spark, root).prices
+def ingest_daily_prices(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """ticker, price_date, close, dividend, load_id, revisions: current prices.
+
+    Written to ``out_dir`` with the unusable rows beside them.
+    """
+    v = _v(spark, root)
+    return _write(spark, out_dir, "daily_prices", v.prices, ingest.quarantined_prices(v.tables.daily_prices))
 
 
 def price_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -57,9 +68,14 @@ def price_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return ingest.quarantined_prices(Tables(spark, root).daily_prices)
 
 
-def ingest_income_statements(spark: SparkSession, root: str) -> DataFrame:
-    """ticker, family, report_date, revenue, net_income, shares_diluted, eps, restatements."""
-    return _v(spark, root).statements
+def ingest_income_statements(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """ticker, family, report_date, revenue, net_income, shares_diluted, eps, restatements.
+
+    Written to ``out_dir`` with the rows of unknown families beside them.
+    """
+    v = _v(spark, root)
+    rejected = ingest.quarantined_statements(v.tables.income_statements)
+    return _write(spark, out_dir, "income_statements", v.statements, rejected)
 
 
 def statement_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -81,10 +97,14 @@ def current_breaking_reports(spark: SparkSession, root: str) -> DataFrame:
     return _v(spark, root).breaking
 
 
-def forecast_inputs(spark: SparkSession, root: str) -> DataFrame:
-    """group_id, ticker, report_date, eps, revenue (units), dividend, in_roster."""
+def forecast_inputs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """group_id, ticker, report_date, eps, revenue (units), dividend, in_roster.
+
+    Forecasts of tickers outside the group's roster are also set aside in ``out_dir``.
+    """
     t = Tables(spark, root)
-    return ingest.forecast_inputs(t.forecasts, t.roster)
+    rows = ingest.forecast_inputs(t.forecasts, t.roster)
+    return _write(spark, out_dir, "forecasts", rows, rows.where("not in_roster"))
 
 
 # Resampling -------------------------------------------------------------------
@@ -238,9 +258,11 @@ def target_factors(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_O
     return _v(spark, root, as_of).target_factors
 
 
-def comparable_valuation(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Own, peer-mean, weighted and adjusted P/E per target, horizon and basis."""
-    return _v(spark, root, as_of).comparable_valuation
+def comparable_valuation(
+    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Own, peer-mean, weighted and adjusted P/E per target, horizon and basis; written to ``out_dir``."""
+    return _write(spark, out_dir, "comparable_valuation", _v(spark, root, as_of).comparable_valuation)
 
 
 def comparable_valuation_renormalized(
@@ -271,9 +293,11 @@ def valuation_quarters(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
     return _v(spark, root, as_of).valuation_quarters
 
 
-def fair_value(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """group_id, target, horizon, quarter, fv_qtr, fv_ttm."""
-    return _v(spark, root, as_of).fair_value
+def fair_value(
+    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """group_id, target, horizon, quarter, fv_qtr, fv_ttm; written to ``out_dir``."""
+    return _write(spark, out_dir, "fair_value", _v(spark, root, as_of).fair_value)
 
 
 def fair_value_upside(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -307,9 +331,9 @@ def all_peer_signals(spark: SparkSession, root: str) -> DataFrame:
     return _v(spark, root).all_peer_signals
 
 
-def backtest_hit_rates(spark: SparkSession, root: str) -> DataFrame:
-    """n, under, over, hit_rate per pair, return window and horizon."""
-    return _v(spark, root).backtest_hit_rates
+def backtest_hit_rates(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """n, under, over, hit_rate per pair, return window and horizon; written to ``out_dir``."""
+    return _write(spark, out_dir, "backtest_hit_rates", _v(spark, root).backtest_hit_rates)
 
 
 def hit_rate_by_horizon(spark: SparkSession, root: str) -> DataFrame:
@@ -323,9 +347,9 @@ def symbol_ids(spark: SparkSession, root: str) -> DataFrame:
     return estimates.symbol_ids(Tables(spark, root).api_responses)
 
 
-def estimate_history(spark: SparkSession, root: str) -> DataFrame:
-    """Flattened analyst estimates per ticker and relative period."""
-    return estimates.estimate_history(Tables(spark, root).api_responses)
+def estimate_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Flattened analyst estimates per ticker and relative period; written to ``out_dir``."""
+    return _write(spark, out_dir, "estimates", estimates.estimate_history(Tables(spark, root).api_responses))
 
 
 def explode_watchlists(spark: SparkSession, root: str) -> DataFrame:
@@ -367,10 +391,10 @@ def ratios_for_tickers(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Catalog ----------------------------------------------------------------------
-def apply_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
-    """The peer-group catalog after applying the change batch."""
+def apply_catalog_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The peer-group catalog after applying the change batch; the snapshot is written to ``out_dir``."""
     t = Tables(spark, root)
-    return catalog.apply_catalog_changes(t.peer_groups, t.group_changes)
+    return _write(spark, out_dir, "peer_groups", catalog.apply_catalog_changes(t.peer_groups, t.group_changes))
 
 
 def catalog_change_results(spark: SparkSession, root: str) -> DataFrame:
@@ -504,3 +528,20 @@ def roster_ticker_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """Listed tickers that the roster's unknown ones may stand for."""
     v = _v(spark, root)
     return suggestions.roster_ticker_suggestions(v.admission, v.tables.companies, v.tables.roster)
+
+
+def refresh_valuation(
+    spark: SparkSession, root: str, table: str | None = None, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Bring fair values up to date with the latest price delivery; new beside previous values.
+
+    The fair values without that delivery are stored in ``table`` first, a new
+    folder by default; then only the groups that it touches are valued.
+    """
+    t = Tables(spark, root)
+    prices = t.daily_prices
+    latest = F.col("loaded_at") == F.lit(prices.agg(F.max("loaded_at")).first()[0])
+    before = t.replaced(daily_prices=prices.where(~latest))
+    table = table or work_path(spark, "fair-values")
+    refresh.store_fair_values(spark, Valuation(spark, root, as_of, tables=before).fair_value, table)
+    return refresh.refresh_valuation(spark, before, prices.where(latest), table, as_of)

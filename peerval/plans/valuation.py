@@ -36,7 +36,11 @@ from peerval.sources.tables import Tables
 
 
 class Valuation:
-    """All stages of peer valuation over the tables under ``root``."""
+    """All stages of peer valuation over the tables under ``root``, or over ``tables``.
+
+    ``dividends`` says how a quarter's payments count in the bases: by their
+    "mean" or their "sum".
+    """
 
     def __init__(
         self,
@@ -45,10 +49,13 @@ class Valuation:
         as_of: dt.date = DEFAULT_AS_OF,
         fmt: str = "parquet",
         write_intermediate: bool = True,
+        tables: Tables | None = None,
+        dividends: str = "mean",
     ):
         apply_session_conf(spark)
         self.spark = spark
-        self.tables = Tables(spark, root, fmt)
+        self.tables = tables or Tables(spark, root, fmt)
+        self.dividends = dividends
         self.as_of = as_of
         self.write_intermediate = write_intermediate
 
@@ -78,7 +85,8 @@ class Valuation:
 
     @cached_property
     def member_means(self) -> DataFrame:
-        return self._keep(resample.resample_mean(self.member_prices, "quarterly"), "member_means")
+        totals = ("dividend",) if self.dividends == "sum" else ()
+        return self._keep(resample.resample_mean(self.member_prices, "quarterly", totals=totals), "member_means")
 
     @cached_property
     def quarter_means(self) -> DataFrame:
@@ -216,9 +224,14 @@ class Valuation:
     def return_signals(self) -> DataFrame:
         return backtest.return_signals(self.forward_returns)
 
+    @cached_property
+    def written_flags(self) -> DataFrame:
+        """K and its outlier flags, written once for the single and the weighted signals."""
+        return self._keep(self.outlier_flags, "outlier_flags")
+
     @cached_property
     def peer_signals(self) -> DataFrame:
-        return backtest.peer_signals(self.outlier_flags)
+        return backtest.peer_signals(self.written_flags)
 
     @cached_property
     def weighted_peer_signals(self) -> DataFrame:

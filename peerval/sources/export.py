@@ -12,6 +12,10 @@ MARKET_DATASETS = ("daily_prices", "daily_ratios", "income_statements", "quarter
 
 # Timestamps keep their microseconds.
 TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+CSV = {
+    "sep": ";", "header": True, "timestampFormat": TIMESTAMPS,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 
 
 def first_group_tickers(roster: DataFrame) -> DataFrame:
@@ -36,8 +40,8 @@ def export_ticker_subset(
     for name in MARKET_DATASETS:
         path = f"{out_dir}/{name}"
         subset = tables[name].join(tickers.select("ticker"), "ticker", "left_semi")
-        subset.write.mode("errorifexists").csv(path, sep=";", header=True, timestampFormat=TIMESTAMPS)
-        written = spark.read.schema(ddl(name)).csv(path, sep=";", header=True, timestampFormat=TIMESTAMPS)
+        subset.write.mode("errorifexists").csv(path, **CSV)
+        written = spark.read.schema(ddl(name)).csv(path, **CSV)
         counts.append(
             written.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("dataset"), "ticker", "rows")

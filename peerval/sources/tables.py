@@ -124,6 +124,12 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.root, name, self.fmt)
         return self._cache[name]
 
+    def replaced(self, **frames: DataFrame) -> Tables:
+        """The same tables with some read from the given DataFrames."""
+        other = Tables(self.spark, self.root, self.fmt)
+        other._cache = self._cache | frames
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return self[name]

@@ -4,7 +4,8 @@ Each micro-batch N writes snapshot ``snapshots/batch=N`` from the snapshot
 of the batch before it (or the base catalog), plus a one-row ``progress``
 record: the base's largest id and the number of inserts numbered so far.
 Replaying batch N rewrites the same snapshot, so each change applies once.
-Changes must arrive in change_id order for insert ids to follow it.
+Within a batch changes apply in change_id order, so their files may come in
+any order; batches must follow it for insert ids to do so.
 """
 
 from __future__ import annotations
@@ -60,12 +61,8 @@ def apply_change_batch(
 def start_catalog_stream(
     spark: SparkSession, base: DataFrame, source_dir: str, out_dir: str, checkpoint_dir: str,
 ) -> StreamingQuery:
-    """Consume every change file now in ``source_dir``, one file per batch, then stop."""
-    stream = (
-        spark.readStream.schema(ddl("group_changes"))
-        .option("maxFilesPerTrigger", 1)
-        .parquet(source_dir)
-    )
+    """Consume every change file now in ``source_dir`` as one batch, then stop."""
+    stream = spark.readStream.schema(ddl("group_changes")).parquet(source_dir)
     return (
         stream.writeStream.foreachBatch(
             lambda df, batch_id: apply_change_batch(spark, base, df, batch_id, out_dir)

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from peerval.operators.forecasts import forecast_consensus_check
 from peerval.plans import queries
 from peerval.plans.publish import PUBLISHED, read_published
+from peerval.plans.valuation import Valuation
 from peerval.session import work_path
+from peerval.sources import export
+from peerval.sources.tables import Tables
 from peerval.sources.vendor import column_name, load_company_quarters
 from tests.conftest import data_dir
 
@@ -68,3 +75,30 @@ def test_each_later_delete_of_a_group_affects_nothing(spark):
     )
     got = [tuple(r) for r in change_results(groups, changes).orderBy("change_id").collect()]
     assert got == [(1, "insert", 6, 1), (2, "delete", 5, 1), (3, "update", 5, 0), (4, "delete", 5, 0), (5, "update", 6, 0), (6, "insert", 7, 1), (7, "merge", 4, 0), (8, "update", None, 0)]
+
+
+def test_tables_are_written_with_what_they_set_aside(spark):
+    root, out = data_dir("odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = queries.forecast_inputs(spark, root, f"{out}/forecasts")
+    aside = spark.read.parquet(f"{out}/forecasts/forecasts_set_aside")
+    assert rows.count() == spark.read.parquet(f"{root}/forecasts.parquet").count()
+    assert aside.count() == rows.where("not in_roster").count()
+
+
+def test_export_keeps_outer_blanks(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = Tables(spark, data_dir("sf0.001"))
+    ticker = " AB "  # made up
+    odd = {name: tables[name].limit(3).withColumn("ticker", F.lit(ticker)) for name in export.MARKET_DATASETS}
+    counts = export.export_ticker_subset(spark, tables.replaced(**odd), spark.createDataFrame([(ticker,)], "ticker string"), out)
+    assert {(r.dataset, r.ticker, r.rows) for r in counts.collect()} == {(name, ticker, 3) for name in export.MARKET_DATASETS}
+    assert (ticker + ";").encode() in b"".join(p.read_bytes() for p in Path(f"{out}/daily_prices").glob("*.csv"))
+
+
+def test_bases_can_use_summed_dividends(spark):
+    root = data_dir("sf0.01")
+    mean, total = (Valuation(spark, root, dividends=d).member_means.where("dividend is not null") for d in ("mean", "sum"))
+    paid = {(r.ticker, r.quarter_end): (r.dividend_mean, r.dividend_sum) for r in queries.quarterly_dividends(spark, root).collect()}
+    for i, means in enumerate((mean, total)):
+        assert all(abs(r.dividend - paid[r.ticker, r.quarter_end][i]) < 1e-9 for r in means.collect())
+    assert any(a != b for a, b in paid.values())
