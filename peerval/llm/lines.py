@@ -1,9 +1,9 @@
 """Remove lines that repeat, also with small changes, from Spark's own functions.
 
 A line's signature is the few least hashes of its character shingles.  Lines
-that share two of them are compared exactly with the first such line, and those
-that it leaves apart with each other.  Similar lines form classes, and each
-class keeps its first line.
+that share two of them are compared exactly with the first such line.  Where it
+is unlike some of them, all of them meet again under other hashes.  Similar
+lines form classes, and each class keeps its first line.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from peerval.session import materialize
 
 LEAST = 4
 SLOTS = 1 << 20
+# Lines that share a common phrase only meet under the same hashes again and again;
+# each further pass leaves at most about a quarter of their near copies apart.
+PASSES = 4
 
 
 def _few_words(line: Column, words: Column) -> Column:
@@ -25,14 +28,18 @@ def _few_words(line: Column, words: Column) -> Column:
     return F.char_length(line) > 12 * words
 
 
-def word_shingles(line: Column) -> Column:
-    """Hashes of the nine-character shingles that start at words."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(r"(?<!\S)(?=(\S.{0,8}))"), F.lit(1)), lambda x: F.xxhash64(x)))
+def _hashes(line: Column, pattern: str, number: int) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda x: F.xxhash64(F.lit(number), x)))
 
 
-def all_shingles(line: Column) -> Column:
+def word_shingles(line: Column, number: int = 0) -> Column:
+    """Hashes, by function ``number``, of the nine-character shingles that start at words."""
+    return _hashes(line, r"(?<!\S)(?=(\S.{0,8}))", number)
+
+
+def all_shingles(line: Column, number: int = 0) -> Column:
     """Hashes of all nine-character shingles."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit("(?=(.{9}))"), F.lit(1)), lambda x: F.xxhash64(x)))
+    return _hashes(line, "(?=(.{9}))", number)
 
 
 def signature(shingles: Column) -> Column:
@@ -40,6 +47,12 @@ def signature(shingles: Column) -> Column:
     return F.slice(F.array_sort(shingles), 1, LEAST)
 
 
+def signatures(line: Column, number: int = 0) -> Column:
+    """One signature, or two for a line with few blanks."""
+    by_word, few = signature(word_shingles(line, number)), _few_words(line, F.size(F.split(line, " ")))
+    return F.when(few, F.array(by_word, signature(all_shingles(line, number)))).otherwise(F.array(by_word))
+
+
 def _keys(least: Column) -> Column:
     """A key for each two hashes of a signature, or for its only one."""
     marks = [F.get(least, F.lit(i)) for i in range(LEAST)]
@@ -63,84 +76,78 @@ def _share_words(a: Column, b: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(key columns, at, line, line_id) of the lines that are not blank."""
-    lines = docs.select(F.col("doc_id").alias("line_doc"), F.xxhash64("text").alias("line_text"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return lines.withColumn("line", F.trim("line")).where("line <> ''").withColumn("line_id", F.xxhash64("line"))
+    """(doc, text_hash, at, line, line_id) of the lines that are not blank, without outer white space."""
+    lines = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    return lines.withColumn("line", F.btrim("line", F.lit(" \t\r\x0b\x0c"))).where("line <> ''").withColumn("line_id", F.xxhash64("line"))
+
+
+def _first_pairs(spark: SparkSession, signed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the first line of each band with each other line in it; ``signed`` has (line_id, signs)."""
+    bands = signed.select("line_id", F.explode(F.flatten(F.transform("signs", _keys))).alias("band")).where("band is not null")
+    shared = bands.groupBy("band").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last")).where("first < last").select("band", "first")
+    # Written first, so that the rows of a very common band can be split over tasks.
+    shared = materialize(shared, spark, "line-bands")
+    pairs = bands.join(shared, "band").where("line_id <> first").select(F.col("first").alias("a"), F.col("line_id").alias("b")).distinct()
+    return materialize(pairs, spark, "line-pairs")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
+def _similar(spark: SparkSession, pairs: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
     """The pairs (a, b) of lines that are similar."""
     both = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b")
-    return both.where(_share_words(F.col("x"), F.col("y"))).where(similarity(F.col("x"), F.col("y")) >= at_least).select("a", "b")
+    found = both.where(_share_words(F.col("x"), F.col("y"))).where(similarity(F.col("x"), F.col("y")) >= at_least)
+    return materialize(found.select("a", "b"), spark, "similar-lines")
 
 
-def _pairs_left(spark: SparkSession, pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs among lines that met the same first line, where it did not link them.
+def _line_classes(spark: SparkSession, lines: DataFrame, at_least: float, min_chars: int) -> DataFrame:
+    """(node, component) of the lines that are similar to another one."""
+    signed = lines.where(F.char_length("line") >= min_chars).select("line_id", signatures(F.col("line")).alias("signs")).dropDuplicates(["line_id"])
+    pairs = _first_pairs(spark, signed)
+    # At most SLOTS rows are broadcast; they keep most lines out of the shuffle that finds the pairs' texts.
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), spark, "pair-lines")
+    slot = F.col("line_id").bitwiseAND(F.lit(SLOTS - 1)).alias("slot")
+    texts = lines.select("line_id", "line", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
+    texts = materialize(texts.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line")), spark, "pair-texts")
 
-    Such lines often share a common phrase only, so they meet by their rare
-    shingles: lines that share three fifths of their shingles have one in
-    common among the rarest two fifths and one more.
-    """
-    part = lambda c: classes.select(F.col("node").alias(c), F.col("component").alias(f"part_{c}"))
-    met = pairs.join(part("a"), "a", "left").join(part("b"), "b", "left").select("a", "b", F.coalesce("part_a", "a").alias("main"), F.coalesce("part_b", "b").alias("part"))
-    met = materialize(met, spark, "met-lines")
-    unlinked = met.where("main <> part").select("a").distinct()
-    lines = met.join(unlinked, "a", "left_semi").groupBy("b", "part").agg(F.max(F.col("main") != F.col("part")).alias("alone")).withColumnRenamed("b", "line_id")
-    words = word_shingles(F.col("line"))
-    shingles = F.when(_few_words(F.col("line"), F.size(words)), all_shingles(F.col("line"))).otherwise(words)
-    held = materialize(lines.join(texts, "line_id").select("line_id", "part", "alone", F.explode(shingles).alias("shingle")), spark, "line-shingles")
-    counts = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    # Shingles that no other line has sort first, so their number is enough.
-    sizes = held.groupBy("line_id").agg(F.count("*").alias("size"))
-    ranked = held.join(counts, "shingle").groupBy("line_id", "part", "alone").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common")).join(sizes, "line_id")
-    rare = F.expr("slice(common, 1, greatest(0, size - cast(ceil(0.6 * size) as int) + 1 - (size - size(common))))")
-    rare = materialize(ranked.select("line_id", "part", "alone", F.explode(rare["shingle"]).alias("shingle")), spark, "rare-shingles")
-    across = rare.where("alone").alias("x").join(rare.alias("y"), "shingle").where("x.part <> y.part")
-    return materialize(across.select(F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b")).distinct(), spark, "line-pairs-left")
+    found = links = _similar(spark, pairs, texts, at_least)
+    for number in range(1, PASSES):
+        # All lines that met a first line which is unlike one of them; they may be like each other.
+        unlike = pairs.join(found, ["a", "b"], "left_anti").select("a").distinct()
+        members = pairs.join(unlike, "a", "left_semi").select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+        pairs = _first_pairs(spark, texts.join(members, "line_id", "left_semi").select("line_id", signatures(F.col("line"), number).alias("signs")))
+        found = _similar(spark, pairs, texts, at_least)
+        links = links.unionByName(found)
+    return connected_components(spark, links)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, at_least: float = 0.8, min_chars: int = 25) -> DataFrame:
     """``docs`` with each class of similar lines kept once, and ``n_removed``, the number of lines taken out.
 
-    Lines are compared without outer blanks; blank lines always stay.  Lines
-    under ``min_chars`` characters are similar only if equal, others if their
-    five-character shingles have a Jaccard similarity of ``at_least``, and
+    Lines are compared without outer white space; blank lines always stay.
+    Lines under ``min_chars`` characters are similar only if equal, others if
+    their five-character shingles have a Jaccard similarity of ``at_least``, and
     similarity connects them into classes.  The first line of a class by
     doc_id and place stays.  n_chars, where ``docs`` has it, follows the new
-    text.  Null and empty texts stay as they are; equal rows lose the same
-    lines.  Lines are told apart by 64-bit hashes.
+    text; a column n_removed is replaced, all others stay.  Null and empty
+    texts stay as they are; equal rows lose the same lines.  Lines are told
+    apart by 64-bit hashes.
     """
     lines = _lines(docs)
-    words = word_shingles(F.col("line"))
-    long = F.char_length("line") >= min_chars
-    least = F.when(long, signature(words))
-    more = F.when(long & _few_words(F.col("line"), F.size(F.split("line", " "))), signature(all_shingles(F.col("line"))))
-    places = materialize(lines.select("line_doc", "line_text", "at", "line_id", least.alias("least"), more.alias("more")), spark, "lines")
-    keys = F.when(F.col("more").isNull(), _keys(F.col("least"))).otherwise(F.concat(_keys(F.col("least")), _keys(F.col("more"))))
-    bands = places.where("least is not null").select("line_id", F.explode(keys).alias("band")).where("band is not null")
-    shared = bands.groupBy("band").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last")).where("first < last").select("band", "first")
-    pairs = bands.join(shared, "band").where("line_id <> first").select(F.col("first").alias("a"), F.col("line_id").alias("b")).distinct()
-    pairs = materialize(pairs, spark, "line-pairs")
-
-    # At most SLOTS rows are broadcast; they keep most lines out of the shuffle that finds the pairs' texts.
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), spark, "pair-lines")
-    slot = F.col("line_id").bitwiseAND(F.lit(SLOTS - 1)).alias("slot")
-    texts = lines.select("line_id", "line", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
-    texts = materialize(texts.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line")), spark, "pair-texts")
-    classes = connected_components(spark, _similar(pairs, texts, at_least))
-    found = _similar(_pairs_left(spark, pairs, texts, classes), texts, at_least)
-    classes = connected_components(spark, classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
-
-    classed = places.join(classes.withColumnRenamed("node", "line_id"), "line_id", "left").select("line_doc", "line_text", "at", F.coalesce("component", "line_id").alias("class"))
-    place = F.struct("line_doc", "line_text", "at")
-    repeated = classed.groupBy("class").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select("class", "first")
-    removed = classed.join(repeated, "class").where(~place.eqNullSafe(F.col("first"))).groupBy("line_doc", "line_text").agg(F.collect_set("at").alias("removed"))
-
-    same = F.col("doc_id").eqNullSafe(F.col("line_doc")) & (F.xxhash64("text") == F.col("line_text"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed", i)), "\n")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept)
+    classes = materialize(_line_classes(spark, lines, at_least, min_chars), spark, "line-classes")
+    places = lines.select("doc", "text_hash", "at", "line_id")
+    classed = places.join(classes.withColumnRenamed("node", "line_id"), "line_id", "left").select("doc", "text_hash", "at", F.coalesce("component", "line_id").alias("class"))
+    classed = materialize(classed, spark, "line-places")
+    place = F.struct("doc", "text_hash", "at")
+    repeated = materialize(classed.groupBy("class").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select("class", "first"), spark, "repeated-lines")
+    removed = classed.join(repeated, "class").where(~place.eqNullSafe(F.col("first"))).groupBy("doc", "text_hash").agg(F.collect_set("at").alias("removed"))
+
+    docs, removed = docs.alias("docs"), removed.alias("found")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("found.doc")) & (F.xxhash64("docs.text") == F.col("found.text_hash"))
+    kept = F.expr(
+        """transform(array(struct(split(docs.text, '\n') as lines, found.removed as gone)),
+            x -> array_join(transform(array_except(sequence(0, size(x.lines) - 1), x.gone), i -> x.lines[i]), '\n'))[0]"""
+    )
+    text = F.when(F.col("found.removed").isNull(), F.col("docs.text")).otherwise(kept)
     columns = {"text": text} | ({"n_chars": F.coalesce(F.char_length(text), F.lit(0)).cast(dict(docs.dtypes)["n_chars"])} if "n_chars" in docs.columns else {})
-    renamed = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in ("removed", "line_doc", "line_text", "n_removed")))
-    return renamed.join(removed, same, "left").select(
-        *(columns.get(c, F.col(f"`{c}`")).alias(c) for c in renamed.columns), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed")
+    return docs.join(removed, same, "left").select(
+        *(columns.get(c, F.col(f"docs.`{c}`")).alias(c) for c in docs.columns if c != "n_removed"), F.coalesce(F.size("found.removed"), F.lit(0)).alias("n_removed")
     )

@@ -56,3 +56,33 @@ def test_near_copies_without_blanks(spark):
 
 def test_empty_table(spark):
     assert dedup_lines(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_blank_lines_columns_and_order_stay(spark):
+    text = "The first paragraph has some words.\r\n\r\nThe second one has others.\r\n\r\nThe first paragraph has some words.\r"
+    frame = spark.createDataFrame([(1, text, "mine", 3)], "doc_id long, text string, removed string, n_removed int").withColumn("found", F.lit("too")).withColumn("doc", F.lit(1))
+    row = dedup_lines(spark, frame).first()
+    assert row.text == text.rsplit("\n", 1)[0] and (row.removed, row.found, row.doc, row.n_removed) == ("mine", "too", 1, 1)
+
+
+def test_recall_against_all_pairs(spark):
+    rng = random.Random(11)
+    sets = lambda x: {x[i : i + 5] for i in range(len(x) - 4)}
+    lines, similar = [], 0
+    for i in range(400):
+        words = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 9))) for _ in range(30)]
+        other = list(words)
+        for at in rng.sample(range(30), rng.randint(1, 3)):
+            other[at] = "changed"
+        a, b = sets(" ".join(words)), sets(" ".join(other))
+        if len(a & b) >= 0.8 * len(a | b):
+            lines += [" ".join(words), " ".join(other)]
+            similar += 1
+    assert similar > 200 and len(_left(spark, lines)) - similar <= 0.05 * similar
+
+
+def test_many_lines_in_one_text(spark):
+    rows = [f"line number {i} of a very long text" for i in range(100_000)]
+    text = "\n".join(["same"] * 100_000 + rows[:10])
+    out = dedup_lines(spark, spark.createDataFrame([(1, text)], "doc_id long, text string"), min_chars=1000).first()
+    assert out.n_removed == 99_999 and out.text == "\n".join(["same", *rows[:10]])
