@@ -83,7 +83,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _first_pairs(spark: SparkSession, signed: DataFrame) -> DataFrame:
     """Pairs (a, b) of the first line of each band with each other line in it; ``signed`` has (line_id, signs)."""
-    bands = signed.select("line_id", F.explode(F.flatten(F.transform("signs", _keys))).alias("band")).where("band is not null")
+    bands = materialize(signed, spark, "line-signatures").select("line_id", F.explode(F.flatten(F.transform("signs", _keys))).alias("band")).where("band is not null")
     shared = bands.groupBy("band").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last")).where("first < last").select("band", "first")
     # Written first, so that the rows of a very common band can be split over tasks.
     shared = materialize(shared, spark, "line-bands")
@@ -100,7 +100,7 @@ def _similar(spark: SparkSession, pairs: DataFrame, texts: DataFrame, at_least:
 
 def _line_classes(spark: SparkSession, lines: DataFrame, at_least: float, min_chars: int) -> DataFrame:
     """(node, component) of the lines that are similar to another one."""
-    signed = lines.where(F.char_length("line") >= min_chars).select("line_id", signatures(F.col("line")).alias("signs")).dropDuplicates(["line_id"])
+    signed = lines.where(F.char_length("line") >= min_chars).select("line_id", signatures(F.col("line")).alias("signs"))
     pairs = _first_pairs(spark, signed)
     # At most SLOTS rows are broadcast; they keep most lines out of the shuffle that finds the pairs' texts.
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), spark, "pair-lines")
@@ -109,13 +109,14 @@ def _line_classes(spark: SparkSession, lines: DataFrame, at_least: float, min_ch
     texts = materialize(texts.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line")), spark, "pair-texts")
 
     found = links = _similar(spark, pairs, texts, at_least)
+    compared = pairs
     for number in range(1, PASSES):
         # All lines that met a first line which is unlike one of them; they may be like each other.
-        unlike = pairs.join(found, ["a", "b"], "left_anti").select("a").distinct()
+        unlike = pairs.join(links, ["a", "b"], "left_anti").select("a").distinct()
         members = pairs.join(unlike, "a", "left_semi").select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
         pairs = _first_pairs(spark, texts.join(members, "line_id", "left_semi").select("line_id", signatures(F.col("line"), number).alias("signs")))
-        found = _similar(spark, pairs, texts, at_least)
-        links = links.unionByName(found)
+        found = _similar(spark, pairs.join(compared, ["a", "b"], "left_anti"), texts, at_least)
+        links, compared = links.unionByName(found), compared.unionByName(pairs)
     return connected_components(spark, links)
 
 
