@@ -24,9 +24,11 @@ from peerval.operators import (
     lookups,
     outcomes,
     published,
+    reactions,
     resample,
     returns,
     roster,
+    screen,
     statements,
     suggestions,
 )
@@ -530,6 +532,24 @@ def roster_ticker_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return suggestions.roster_ticker_suggestions(v.admission, v.tables.companies, v.tables.roster)
 
 
+def peer_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Ten companies outside each target's group with the most similar business descriptions."""
+    v = _v(spark, root)
+    able = v.families.join(v.calendar.where("is_standard"), "ticker", "left_semi").select("ticker")
+    return suggestions.peer_suggestions(v.targets, v.tables.roster, v.tables.companies, able)
+
+
+def earnings_reactions(spark: SparkSession, root: str) -> DataFrame:
+    """Earnings surprises, and how prices moved at the announcement and in the 90 days after."""
+    v = _v(spark, root)
+    return reactions.earnings_reactions(v.tables.income_statements, v.families, v.tables.forecast_history, v.prices)
+
+
+def market_screen(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Fair value and upside of every company on each horizon, valued against its whole industry."""
+    return _v(spark, root, as_of).market_screen
+
+
 def refresh_valuation(
     spark: SparkSession, root: str, table: str | None = None, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:

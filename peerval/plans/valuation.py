@@ -28,6 +28,7 @@ from peerval.operators import (
     resample,
     returns,
     roster,
+    screen,
     statements,
     valuation,
 )
@@ -181,6 +182,14 @@ class Valuation:
             self.targets, self.pairs, self.mean_multiples, self.peer_factors, renormalize=True
         )
 
+    @cached_property
+    def market_screen(self) -> DataFrame:
+        """Every company against its industry, over all history and without early reports."""
+        t = self.tables
+        members = self._keep(screen.industry_members(t.companies, t.industries, self.families, self.calendar), "industry_members")
+        series = bases.build_quarterly_bases(members, t.peer_groups.limit(0), self.routed, self.quarter_means, self.breaking.limit(0))
+        return screen.market_screen(members, self._keep(series, "industry_bases"), self.prices, self.as_of)
+
     # Forecasts and fair value ------------------------------------------
     @cached_property
     def forecasts(self) -> DataFrame:
