@@ -10,8 +10,10 @@ patterns are sure.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -93,9 +95,9 @@ def islands(text: str) -> Iterator[list[tuple[int, int]]]:
 def features(text: str) -> list[str]:
     """What the field sees of a whole candidate segment."""
     shape = re.sub(r"[^\W\d_]+", "a", _DIGITS.sub("9", text[:64]))
-    groups = [len(x) for x in _DIGITS.findall(text[:256])]
+    groups = [len(x) for x in _DIGITS.findall(text)]
     out = ["any", f"shape {shape[:24]}", f"digits {min(sum(groups), 20)}", f"groups {groups[:6]}"]
-    for start, end, kind in pattern_matches(text[:256]):
+    for start, end, kind in pattern_matches(text):
         if (start, end) == (0, len(text)):
             out.append(f"{kind} {is_valid(kind, text)}")
     return out
@@ -235,7 +237,12 @@ def find_spans(text: str, field: SegmentField) -> tuple[list[Span], list[Span]]:
             k += 1
         if len(run) == 1 and near:
             continue
-        added += [x for x in field.decode(text, run) if not any(x[0] < b[1] and b[0] < x[1] for b in near)]
+        # Of the spans that start before x ends, the one that reaches furthest tells whether any meets x.
+        starts, reach = [x[0] for x in near], list(accumulate((x[1] for x in near), max))
+        for x in field.decode(text, run):
+            before = bisect_left(starts, x[1])
+            if not before or reach[before - 1] <= x[0]:
+                added.append(x)
     return base, sorted(base + added, key=by_place)
 
 

@@ -24,7 +24,9 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share nine tenths of their three-word shingles, as classes named by the least doc_id."""
     classes = jaccard.link_near_copies(spark, _table(spark, folder, "documents"), words=3, percent=90)
-    names = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    classes = materialize(classes, spark, "near-copies")
+    # Written first, so that the join can split a class of very many documents.
+    names = materialize(classes.groupBy("component").agg(F.min("doc_id").alias("component_id")), spark, "class-names")
     return classes.join(names, "component").select("doc_id", "n_shingles", "component_id")
 
 

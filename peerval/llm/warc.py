@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerval.session import materialize
+
 PIECE_BYTES = 1 << 20
 BATCH_BYTES = 1 << 23
 # An empty gzip member, as text of one character per byte.
@@ -83,9 +85,11 @@ def write_archive(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"), F.octet_length(html).alias("length"))
-    first = pages.groupBy("digest", "length").agg(F.max("page_id").alias("first"))
-    revisit = (F.col("length") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("first"))
-    records = pages.join(first, ["digest", "length"]).select(
+    repeated = pages.groupBy("digest", "length").agg(F.max("page_id").alias("first"), F.count("*").alias("copies")).where(F.col("copies") > 1)
+    # Written first, so that the join can split a payload that very many pages have.
+    repeated = materialize(repeated.where(F.col("length") >= min_revisit_bytes), pages.sparkSession, "repeated-payloads")
+    revisit = F.col("copies").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
+    records = pages.join(repeated, ["digest", "length"], "left").select(
         "page_id", "url", "html", "digest",
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.when(revisit, F.col("first")).alias("refers_to"),

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from peerval.llm.personal_data import find_personal_data, find_spans, is_valid, pattern_matches, train_field
+from peerval.llm.personal_data import features, find_personal_data, find_spans, is_valid, pattern_matches, train_field
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -58,5 +58,17 @@ def test_field_parts_data_that_touch(spark):
     assert all(set(filter(None, r.base_spans.split(","))) <= set(r.spans.split(",")) for r in rows)
 
 
+def test_long_segments_and_texts(spark):
+    """A number after a very long address is found too, and a long text of addresses takes linear time."""
+    field = train_field(_docs(spark))
+    address = "a" * 400 + "@example.com"
+    text = f"{address} +1 (202) 555-0143 4111111111111111"
+    assert f"email {True}" in features(address)
+    base, spans = find_spans(text, field)
+    assert (0, len(address), "email") in base and {text[s:e] for s, e, _ in spans} >= {address}
+    many = " ".join(f"a{i}@example.com" for i in range(20000))
+    assert len(find_spans(many, field)[0]) == 20000
+
+
 def test_empty_table(spark):
     assert find_personal_data(_docs(spark).limit(0)).count() == 0

@@ -38,3 +38,13 @@ def test_small_payloads_are_not_revisits_and_tables_may_be_empty(spark):
     assert {r.record_type for r in read_records(spark, f"{top}/a").collect()} == {"response"}
     write_archive(pages.limit(0), f"{top}/b")
     assert read_records(spark, f"{top}/b").count() == 0
+
+
+def test_a_payload_of_most_pages(spark):
+    """An error page that two thirds of all pages are: one response, all others name it."""
+    pages = spark.range(3000).selectExpr("id as page_id", "'u' as url", "if(id % 3 = 0, string(id), 'not found') as html")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archive"
+    write_archive(pages, path)
+    rows = read_records(spark, path)
+    assert rows.count() == 3000 and rows.where("record_type = 'response'").count() == 1001
+    assert {r.refers_to for r in rows.where("record_type = 'revisit'").select("refers_to").distinct().collect()} == {2999}
