@@ -17,6 +17,7 @@ from peerval.operators import (
     audits,
     backtest,
     catalog,
+    earnings,
     estimates,
     evidence,
     forecasts,
@@ -99,6 +100,16 @@ def current_breaking_reports(spark: SparkSession, root: str) -> DataFrame:
     return _v(spark, root).breaking
 
 
+def eps_current(spark: SparkSession, root: str) -> DataFrame:
+    """group_id, ticker, report_date, source, eps, provisional_eps: the best EPS known of each quarter.
+
+    A statement goes before an early report, and that before a forecast.
+    """
+    t = Tables(spark, root)
+    reports = earnings.eps_reports(t.income_statements, t.breaking_reports, t.forecast_history)
+    return earnings.current_eps(earnings.latest_reports(reports))
+
+
 def forecast_inputs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """group_id, ticker, report_date, eps, revenue (units), dividend, in_roster.
 
