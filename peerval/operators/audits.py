@@ -15,23 +15,18 @@ def price_revision_audit(prices: DataFrame) -> DataFrame:
     different close (compared null-safely) than in the latest earlier load.
     """
     key = ["ticker", "price_date"]
-    # Dealt by key once; the aggregate and the window both keep that partitioning.
-    distinct = prices.select(*key, "load_id", "loaded_at", "close").repartition(*key).groupBy(
-        *key, "load_id"
-    ).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.max("loaded_at").alias("loaded_at"),
-        F.max("close").alias("close"),
-    )
+    # Copies of a row follow it in this order, so one sort serves to count and to compare.
     order = Window.partitionBy(*key).orderBy("loaded_at", "load_id")
     prev_load = F.lag("load_id").over(order)
     prev_close = F.lag("close").over(order)
-    marked = distinct.select(
-        "load_id", "loaded_at", "close", "_copies",
+    marked = prices.select(
+        "load_id", "loaded_at", "close",
         prev_load.isNotNull().alias("_seen"), prev_close.alias("_prev"),
+        F.col("load_id").eqNullSafe(prev_load).alias("_copy"),
     )
     same = F.col("close").eqNullSafe(F.col("_prev"))
-    revised = F.col("_seen") & ~same
+    compared = F.col("_seen") & ~F.col("_copy")
+    revised = compared & ~same
 
     def positive(c: str) -> F.Column:
         return F.col(c).isNotNull() & ~F.isnan(c) & (F.col(c) > 0)
@@ -42,11 +37,11 @@ def price_revision_audit(prices: DataFrame) -> DataFrame:
     )
     return marked.groupBy("load_id").agg(
         F.min("loaded_at").alias("loaded_at"),
-        F.sum("_copies").alias("rows"),
-        F.sum(F.col("_copies") - 1).alias("copies"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("_copy").alias("copies"),
         F.count_if(~F.col("_seen")).alias("new_keys"),
         F.count_if(revised).alias("revised"),
-        F.count_if(F.col("_seen") & same).alias("unchanged"),
+        F.count_if(compared & same).alias("unchanged"),
         F.avg(change).alias("mean_abs_change"),
     )
 
