@@ -74,20 +74,20 @@ def apply_price_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_
 
 def start_price_stream(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Consume every delivery file now in ``source_dir``, then stop.
+    """Consume every delivery file now in ``source_dir`` as one batch, then stop.
 
     Run it again after new files land, or after a stop; the checkpoint
-    carries the progress across runs.
+    carries the progress across runs.  Deliveries revise old quarters, so each
+    batch writes most of the table again: ``files_per_batch`` makes batches
+    smaller, at that price for each of them.
     """
-    stream = (
-        spark.readStream.schema(ddl("daily_prices"))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    reader = spark.readStream.schema(ddl("daily_prices"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return (
-        stream.writeStream.foreachBatch(
+        reader.parquet(source_dir).writeStream.foreachBatch(
             lambda df, batch_id: apply_price_batch(spark, df, batch_id, out_dir)
         )
         .option("checkpointLocation", checkpoint_dir)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from peerval.session import work_path
 from peerval.sources.tables import ddl
-from peerval.streaming import prices
+from peerval.streaming import estimates, prices
 from peerval.streaming.tables import write_batch
 
 COLUMNS = [c.split()[0] for c in ddl("daily_prices").split(", ")]
@@ -53,3 +55,23 @@ def test_a_stopped_batch_is_not_read_and_loses_nothing(spark, monkeypatch):
     assert [r[0] for r in written] == [dt.date(2024, 3, 31)]
     prices.apply_price_batch(spark, second.limit(0), 2, out)
     assert _closes(spark, out) == before | {("A", 3): 9.0}
+
+
+def _responses(spark, *tickers):
+    """Made-up symbol responses."""
+    at = dt.datetime(2025, 1, 1)
+    rows = [(i, "symbol", t, 200, '{"data":{"id":"1"}}', at) for i, t in enumerate(tickers)]
+    return spark.createDataFrame(rows, ddl("api_responses"))
+
+
+@pytest.mark.parametrize("stream", ["prices", "estimates"])
+def test_all_landed_files_make_one_batch(spark, stream):
+    work, day = work_path(spark, "landed-files"), dt.date(2024, 3, 1)
+    if stream == "prices":
+        rows, start = _delivery(spark, 1, *[(t, day, 1.0) for t in "ABC"]), prices.start_price_stream
+    else:
+        rows, start = _responses(spark, *"ABC"), estimates.start_estimate_stream
+    for ticker in "ABC":
+        rows.where(rows.ticker == ticker).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+    start(spark, f"{work}/landing", f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    assert [r.batch for r in spark.read.parquet(f"{work}/out/finished").collect()] == [0]
