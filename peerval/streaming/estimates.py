@@ -77,16 +77,18 @@ def apply_response_batch(spark: SparkSession, batch: DataFrame, batch_id: int, o
 
 def start_estimate_stream(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Consume every response file now in ``source_dir``, then stop."""
-    stream = (
-        spark.readStream.schema(ddl("api_responses"))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    """Consume every response file now in ``source_dir`` as one batch, then stop.
+
+    Each batch writes all buckets of its tickers again: ``files_per_batch``
+    makes batches smaller, at that price for each of them.
+    """
+    reader = spark.readStream.schema(ddl("api_responses"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return (
-        stream.writeStream.foreachBatch(
+        reader.parquet(source_dir).writeStream.foreachBatch(
             lambda df, batch_id: apply_response_batch(spark, df, batch_id, out_dir)
         )
         .option("checkpointLocation", checkpoint_dir)
