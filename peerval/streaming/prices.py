@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerval.functions import quarter_end
-from peerval.operators.ingest import close_problem, ingest_daily_prices, quarantined_prices
+from peerval.operators.ingest import PRICE_KEY, close_problem, ingest_daily_prices, quarantined_prices
 from peerval.operators.resample import fill_empty_periods
 from peerval.sources.tables import ddl
 from peerval.streaming.tables import (
     current_partitions,
     finish_batch,
     last_finished,
-    partition_values,
+    partition_sizes,
     read_batches,
+    slice_of,
     write_batch,
 )
 
@@ -54,14 +55,15 @@ def apply_price_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_
         "ticker", "price_date", "load_id", "loaded_at", "close", "dividend",
         quarter_end("price_date").alias("quarter_end"),
     )
-    write_batch(
-        fresh, f"{out_dir}/deliveries", "quarter_end", batch_id, ("ticker", "price_date", "load_id")
-    )
-    quarters = partition_values(fresh, "quarter_end")
+    sizes = partition_sizes(fresh, "quarter_end")
+    dealt = fresh.repartition("quarter_end", slice_of(sizes, *PRICE_KEY))
+    write_batch(dealt, f"{out_dir}/deliveries", "quarter_end", batch_id, None)
+
     delivered = read_batches(spark, f"{out_dir}/deliveries", DELIVERY_DDL, batch_id)
-    touched = delivered.filter(F.col("quarter_end").isin(quarters)).drop("quarter_end", "batch")
-    current = ingest_daily_prices(touched).withColumn("quarter_end", quarter_end("price_date"))
-    write_batch(current, f"{out_dir}/current", "quarter_end", batch_id, ("ticker", "price_date"))
+    touched = delivered.filter(F.col("quarter_end").isin(list(sizes)))
+    part = slice_of(partition_sizes(touched, "quarter_end"), *PRICE_KEY)
+    current = ingest_daily_prices(touched.withColumn("slice", part), dealt_by=("quarter_end", "slice"))
+    write_batch(current.drop("slice"), f"{out_dir}/current", "quarter_end", batch_id, None)
 
     written = spark.read.schema(CURRENT_DDL).parquet(f"{out_dir}/current/batch={batch_id}")
     sums = written.groupBy("ticker", "quarter_end").agg(

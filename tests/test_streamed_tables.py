@@ -8,7 +8,7 @@ import pytest
 
 from peerval.session import work_path
 from peerval.sources.tables import ddl
-from peerval.streaming import estimates, prices
+from peerval.streaming import estimates, prices, tables
 from peerval.streaming.tables import write_batch
 
 COLUMNS = [c.split()[0] for c in ddl("daily_prices").split(", ")]
@@ -57,6 +57,26 @@ def test_a_stopped_batch_is_not_read_and_loses_nothing(spark, monkeypatch):
     assert _closes(spark, out) == before | {("A", 3): 9.0}
 
 
+def test_current_prices_are_computed_once(spark, monkeypatch):
+    """A batch's rows are dealt by partition and slice, as looking for ranges computes them twice."""
+    out, day = work_path(spark, "sliced-stream"), dt.date(2024, 3, 1)
+    ranged = []
+
+    def watched(df, path, part_col, batch_id, cluster_cols=()):
+        if cluster_cols is not None:
+            ranged.append(path.rsplit("/", 1)[1])
+        write_batch(df, path, part_col, batch_id, cluster_cols)
+
+    monkeypatch.setattr(prices, "write_batch", watched)
+    monkeypatch.setattr(tables, "SLICE", 2)
+    prices.apply_price_batch(spark, _delivery(spark, 1, *[(t, day, 1.0) for t in "ABCDEFGH"]), 0, out)
+    prices.apply_price_batch(spark, _delivery(spark, 2, *[(t, day, 2.0) for t in "ABCD"]), 1, out)
+    assert ranged == ["quarter_sums"] * 2
+    rows = prices.current_prices(spark, out).collect()
+    assert {r.ticker: (r.close, r.revisions) for r in rows} == {t: (2.0, 1) if t < "E" else (1.0, 0) for t in "ABCDEFGH"}
+    assert len(rows) == 8
+
+
 def _responses(spark, *tickers):
     """Made-up symbol responses."""
     at = dt.datetime(2025, 1, 1)
