@@ -4,7 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from peerval.llm import passages
 from peerval.llm.passages import find_repeated_passages
+from peerval.session import materialize
 
 
 def test_pasted_passages(spark):
@@ -66,3 +68,19 @@ def test_family_with_an_unlike_first_member(spark):
 
 def test_empty_table(spark):
     assert find_repeated_passages(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_copies_are_counted_in_blocks(spark, monkeypatch):
+    written = {}
+
+    def keep(df, spark, name):
+        written[name] = materialize(df, spark, name)
+        return written[name]
+
+    monkeypatch.setattr(passages, "materialize", keep)
+    words = [f"w{i}" for i in range(4000)]
+    docs = [(1, " ".join(words)), (2, " ".join(words)), (3, " ".join(["new", *words[1990:2010]]))]
+    rows = find_repeated_passages(spark, spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id, r.start, r.stop, r.keep) for r in rows) == [(1, 0, 4000, True), (2, 0, 4000, False), (3, 1, 21, False)]
+    # One row for each run of words would be nearly 4,000.
+    assert written["repeated-runs"].count() < 4000 / 3
